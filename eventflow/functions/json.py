@@ -70,7 +70,7 @@ def lenient_int(value: Column, missing_is_zero: bool = True) -> Column:
     s = F.try_variant_get(value, "$", "string")
     digits = F.regexp_replace(s, ",", "")
     missing = value.isNull() | (t == "VOID") | ((t == "STRING") & (s == ""))
-    from_string = F.when(digits.rlike(r"^[+-]?[0-9]+$"), digits.try_cast("bigint"))
+    from_string = F.when(digits.rlike(r"^[+-]?[0-9]+\z"), digits.try_cast("bigint"))
     from_scalar = F.when(_is_number(t) | (t == "BOOLEAN"), F.try_variant_get(value, "$", "bigint"))
     return (
         F.when(missing, F.lit(0 if missing_is_zero else None).cast("bigint"))

@@ -277,6 +277,8 @@ def flush_trace(msgs: DataFrame, policy: str, clock: Clock = Clock()) -> DataFra
 
 
 def _fire_lookup(clock: Clock):
+    window_ms = clock.window_ms
+
     def run(ticks: pd.DataFrame, windows: pd.DataFrame) -> pd.DataFrame:
         if windows.empty:
             return pd.DataFrame({CLOCK: pd.Series([], dtype=str), "window_start_ms": [], "fire_ms": []})
@@ -285,7 +287,7 @@ def _fire_lookup(clock: Clock):
         # The watermark never falls; the running maximum makes that explicit for the search.
         wm = np.maximum.accumulate(ticks["wm_ms"].to_numpy(np.int64))
         starts = windows["window_start_ms"].to_numpy(np.int64)
-        pos = np.searchsorted(wm, starts + clock.window_ms - 1, side="left")
+        pos = np.searchsorted(wm, starts + window_ms - 1, side="left")
         fire = [int(tick_ms[i]) if i < len(wm) else None for i in pos]
         return pd.DataFrame(
             {

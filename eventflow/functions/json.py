@@ -108,19 +108,19 @@ def with_member(doc: Column, name: str, value: Column) -> Column:
 
 # A JSON string token, consumed possessively so that long strings never recurse.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-# Object members whose value is null, in compact JSON: followed by a comma,
-# last after a comma, or alone in their object. Other strings are kept whole
-# so that text inside them is never touched.
-_NULL_MEMBER = (
-    "(" + _STRING + ":null,|," + _STRING + ":null(?=\\})|" + _STRING + ":null(?=\\}))|(" + _STRING + ")"
-)
+# Pass 1: a null member preceded by a comma, with that comma. Whole string
+# tokens are matched (and put back) so that text inside strings is skipped.
+_NULL_AFTER_COMMA = "(," + _STRING + ":null(?=[,}]))|(" + _STRING + ")"
+# Pass 2: a null member that opens its object, with the comma after it.
+_NULL_FIRST = "(\\{)" + _STRING + ":null(?:,|(?=\\}))|(" + _STRING + ")"
 
 
 def drop_null_members(doc: Column) -> Column:
     """Compact JSON of a variant with null-valued object members removed at every depth.
 
     Nulls inside arrays stay. Works on the compact text the variant writer
-    produces, consuming whole string tokens so member text inside strings
-    is never mistaken for structure.
+    produces. After the first pass only the opening member of an object can
+    still be null, and the second pass removes it.
     """
-    return F.regexp_replace(F.to_json(doc), _NULL_MEMBER, "$2")
+    once = F.regexp_replace(F.to_json(doc), _NULL_AFTER_COMMA, "$2")
+    return F.regexp_replace(once, _NULL_FIRST, "$1$2")

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventflow.functions import json as J
 from eventflow.operators import ordered
@@ -309,7 +310,7 @@ def json_field_inventory(texts: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalized_key(keys: pd.Series) -> pd.Series:
     """NFC form, surrounding white space removed, lower case."""
     return keys.map(lambda k: None if k is None else unicodedata.normalize("NFC", k).strip().lower())

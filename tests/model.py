@@ -304,3 +304,72 @@ def totals_changelog(base: str) -> dict:
             totals[w] += r["count"]
             out[ident + (True,)] = (w, totals[w])
     return out
+
+
+# ---------------------------------------------------------------- reports
+
+TOPICS = ("count_msgs", "metric_msgs", "pattern_msgs", "word_msgs")
+
+
+def raw_rows(base: str) -> list[dict]:
+    out = []
+    for t in TOPICS:
+        for r in read(base, t):
+            body = r["payload"] if t == "word_msgs" else r["raw"]
+            nbytes = 0 if body is None else (len(bytes(body)) if t == "word_msgs" else len(body.encode("utf-8")))
+            out.append(
+                {
+                    "topic": t,
+                    "source_partition": r["source_partition"],
+                    "seq": r["seq"],
+                    "arr_us": arrival_us(r["arrival_ts"]),
+                    "bytes": nbytes,
+                    "text": text_of(r, t),
+                }
+            )
+    return out
+
+
+def distinct_rows(base: str) -> list[dict]:
+    seen, out = set(), []
+    for r in raw_rows(base):
+        k = (r["topic"], r["source_partition"], r["seq"])
+        if k not in seen:
+            seen.add(k)
+            out.append(r)
+    return out
+
+
+def strip_nulls(v):
+    if isinstance(v, dict):
+        return {k: strip_nulls(x) for k, x in v.items() if x is not None}
+    if isinstance(v, list):
+        return [strip_nulls(x) for x in v]
+    return v
+
+
+def json_type(v) -> str:
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, (int, float)):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, list):
+        return "array"
+    return "object"
+
+
+def ordered_events(base: str) -> list[dict]:
+    return valid(base, "pattern_msgs")
+
+
+def first_later_a(events: list[dict]) -> list:
+    nxt, out = None, [None] * len(events)
+    for i in range(len(events) - 1, -1, -1):
+        out[i] = nxt
+        if events[i]["name"] == "a":
+            nxt = (events[i]["source_partition"], events[i]["seq"])
+    return out

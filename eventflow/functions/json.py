@@ -14,7 +14,7 @@ text either breaks the array or displaces the sentinel.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Sentinel element appended after the body when checking for trailing text.
@@ -25,9 +25,13 @@ _SENTINEL_VALUE = "\u0000end of message\u0000"
 NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def strict_object(text: Column) -> Column:
-    """The body as a VARIANT when it is one strict JSON object, else null."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _SENTINEL_JSON + "]")))
+def wrapped_parse(text: Column) -> Column:
+    """The body parsed inside an array followed by the sentinel element."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _SENTINEL_JSON + "]")))
+
+
+def object_from_wrapped(text: Column, wrapped: Column) -> Column:
+    """The body as a VARIANT when the wrapped parse shows one strict JSON object, else null."""
     is_object = text.rlike(r"^[ \t\n\r]*\{")
     clean_end = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL_VALUE)) & F.try_variant_get(
         wrapped, "$[2]", "variant"
@@ -35,6 +39,28 @@ def strict_object(text: Column) -> Column:
     return F.when(is_object & clean_end, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def strict_object(text: Column) -> Column:
+    """The body as a VARIANT when it is one strict JSON object, else null.
+
+    As a single expression this names the parse three times; on large
+    inputs prefer :func:`with_strict_object`, which parses once.
+    """
+    return object_from_wrapped(text, wrapped_parse(text))
+
+
+def with_strict_object(df: DataFrame, text: str = "text", out: str = "doc") -> DataFrame:
+    """Add ``out``, the strict JSON object of column ``text``, parsing each body exactly once.
+
+    The parse lands in its own projection; Catalyst keeps an expensive
+    expression that is referenced several times in a separate projection
+    instead of copying it into each reference.
+    """
+    wrapped = f"_{out}_wrapped"
+    return df.withColumn(wrapped, wrapped_parse(F.col(text))).withColumn(
+        out, object_from_wrapped(F.col(text), F.col(wrapped))
+    ).drop(wrapped)
+
+
 def member(doc: Column, name: str) -> Column:
     """One top-level member as a VARIANT: SQL null when absent, a variant null for JSON null."""
     return F.try_variant_get(doc, f'$["{name}"]', "variant")
@@ -58,15 +84,16 @@ def _is_number(t: Column) -> Column:
     return t.isin(*NUMERIC_TYPES) | t.startswith("DECIMAL")
 
 
-def lenient_int(value: Column, missing_is_zero: bool = True) -> Column:
+def lenient_int(value: Column, missing_is_zero: bool = True, t: Column | None = None) -> Column:
     """Lenient integer of a member (a VARIANT), null when the value is not acceptable.
 
     A JSON integer as is; a fraction truncated toward zero; true 1, false 0;
     a string that is an optional sign and digits once commas are removed.
     Absent, null and "" give 0, or null when ``missing_is_zero`` is false.
-    Objects, arrays, other text and out-of-range numbers give null.
+    Objects, arrays, other text and out-of-range numbers give null. ``t`` is
+    the member's ``schema_of_variant`` when already computed.
     """
-    t = F.schema_of_variant(value)
+    t = F.schema_of_variant(value) if t is None else t
     s = F.try_variant_get(value, "$", "string")
     digits = F.regexp_replace(s, ",", "")
     missing = value.isNull() | (t == "VOID") | ((t == "STRING") & (s == ""))
@@ -79,24 +106,25 @@ def lenient_int(value: Column, missing_is_zero: bool = True) -> Column:
     )
 
 
-def key_text(value: Column) -> Column:
+def key_text(value: Column, t: Column | None = None) -> Column:
     """A key member: a string as is, a number as its JSON text, anything else null."""
-    t = F.schema_of_variant(value)
+    t = F.schema_of_variant(value) if t is None else t
     return F.when(t == "STRING", F.try_variant_get(value, "$", "string")).when(_is_number(t), F.to_json(value))
 
 
-def key_text_ok(value: Column, null_allowed: bool) -> Column:
+def key_text_ok(value: Column, null_allowed: bool, t: Column | None = None) -> Column:
     """Whether a key member is acceptable (string or number, or absent/null when allowed)."""
-    t = F.schema_of_variant(value)
+    t = F.schema_of_variant(value) if t is None else t
     ok = (t == "STRING") | _is_number(t)
     if null_allowed:
         ok = ok | value.isNull() | (t == "VOID")
     return F.coalesce(ok, F.lit(False))
 
 
-def string_or_null(value: Column) -> Column:
+def string_or_null(value: Column, t: Column | None = None) -> Column:
     """The member when it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    t = F.schema_of_variant(value) if t is None else t
+    return F.when(t == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def with_member(doc: Column, name: str, value: Column) -> Column:

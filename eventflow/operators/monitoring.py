@@ -303,8 +303,8 @@ def stalled_clock_periods(msgs: DataFrame, min_span_seconds: int = 30, min_messa
 
 def json_field_inventory(texts: DataFrame) -> DataFrame:
     """Per topic, top-level member name and JSON type: number of strict-object messages carrying it."""
-    doc = J.strict_object(F.col("text"))
-    members = texts.select("topic", F.explode(doc.cast("map<string,variant>")).alias("field", "value"))
+    docs = J.with_strict_object(texts, "text", "doc")
+    members = docs.select("topic", F.explode(F.col("doc").cast("map<string,variant>")).alias("field", "value"))
     return members.groupBy("topic", "field", J.json_type(F.col("value")).alias("json_type")).agg(
         F.count(F.lit(1)).alias("messages")
     )

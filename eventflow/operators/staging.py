@@ -61,37 +61,57 @@ def _bounded(value: Column, type_name: str) -> Column:
     return value if type_name == "bigint" else value.try_cast(type_name)
 
 
+FENCE = "_fence"
+
+
 def stage(df: DataFrame, topic: str, keep_text: bool = False, keep_doc: bool = False) -> DataFrame:
     """Bind every message of ``topic`` to its record.
 
     Input: topic rows with the envelope and body. Output: envelope, the
-    typed record columns and ``reason`` (null when valid, "" when skipped).
+    typed record columns, ``reason`` (null when valid, "" when skipped) and
+    the ``_fence`` column used by :func:`valid` and :func:`rejected`.
     ``keep_text`` keeps the decoded body as ``text``; ``keep_doc`` keeps the
     parsed object as the VARIANT ``doc``.
+
+    The work runs in layers (parse, members, typed fields) so that each
+    body is parsed once and each member read once. The last layer carries a
+    non-deterministic column; a filter on the result references it, which
+    stops Catalyst from pushing the filter below the layers and repeating
+    the parse inside it.
     """
     rec = RECORDS[topic]
-    text = as_text(df, topic)
-    doc = J.strict_object(F.col("text"))
-    staged = text.withColumn("doc", doc)
+    staged = J.with_strict_object(as_text(df, topic), "text", "doc")
+    members = [rec.key_member] + [m for m, _, _ in rec.int_members]
+    if rec.timestamp_member:
+        members.append(rec.timestamp_member)
+    members += [m for m, _ in rec.string_members]
+    staged = staged.select(
+        "*", *[J.member(F.col("doc"), m).alias(f"_m_{m}") for m in members]
+    ).select("*", *[F.schema_of_variant(F.col(f"_m_{m}")).alias(f"_t_{m}") for m in members])
+
+    def mem(m: str) -> tuple[Column, Column]:
+        return F.col(f"_m_{m}"), F.col(f"_t_{m}")
 
-    key_val = J.member(F.col("doc"), rec.key_member)
-    cols: dict[str, Column] = {rec.key_column: J.key_text(key_val)}
-    key_ok = J.key_text_ok(key_val, null_allowed=not rec.key_required)
+    key_val, key_t = mem(rec.key_member)
+    cols: dict[str, Column] = {rec.key_column: J.key_text(key_val, key_t)}
+    key_ok = J.key_text_ok(key_val, null_allowed=not rec.key_required, t=key_t)
 
     ints_ok = F.lit(True)
     for member, column, type_name in rec.int_members:
-        value = _bounded(J.lenient_int(J.member(F.col("doc"), member)), type_name)
+        value = _bounded(J.lenient_int(*mem(member)[:1], t=mem(member)[1]), type_name)
         cols[column] = value
         ints_ok = ints_ok & value.isNotNull()
 
     ts_ok = F.lit(True)
     if rec.timestamp_member:
-        ts = J.lenient_int(J.member(F.col("doc"), rec.timestamp_member), missing_is_zero=False)
+        m, t = mem(rec.timestamp_member)
+        ts = J.lenient_int(m, missing_is_zero=False, t=t)
         cols["event_ms"] = ts
         ts_ok = ts.isNotNull()
 
     for member, column in rec.string_members:
-        cols[column] = J.string_or_null(J.member(F.col("doc"), member))
+        m, t = mem(member)
+        cols[column] = J.string_or_null(m, t)
 
     reason = (
         F.when(F.col("text").isNull() | (F.col("text") == ""), F.lit(SKIPPED))
@@ -105,6 +125,7 @@ def stage(df: DataFrame, topic: str, keep_text: bool = False, keep_doc: bool = F
         out.append(F.col("text"))
     if keep_doc:
         out.append(F.col("doc"))
+    out.append(F.spark_partition_id().alias(FENCE))
     return staged.select(*out)
 
 
@@ -117,14 +138,23 @@ def record_columns(topic: str) -> list[str]:
     return cols
 
 
+def _fenced(condition: Column) -> Column:
+    return condition & (F.col(FENCE) >= 0)
+
+
 def valid(staged: DataFrame) -> DataFrame:
     """Rows that bound to the record."""
-    return staged.where(F.col("reason").isNull()).drop("reason")
+    return staged.where(_fenced(F.col("reason").isNull())).drop("reason", FENCE)
 
 
 def rejected(staged: DataFrame) -> DataFrame:
     """Rows that are neither skipped nor valid, with their reason."""
-    return staged.where(F.col("reason").isNotNull() & (F.col("reason") != SKIPPED))
+    return staged.where(_fenced(F.col("reason").isNotNull() & (F.col("reason") != SKIPPED))).drop(FENCE)
+
+
+def statuses(staged: DataFrame) -> DataFrame:
+    """Every row with its reason, without the fence."""
+    return staged.drop(FENCE)
 
 
 def valid_messages(df: DataFrame, topic: str, keep_text: bool = False, keep_doc: bool = False) -> DataFrame:
@@ -133,7 +163,7 @@ def valid_messages(df: DataFrame, topic: str, keep_text: bool = False, keep_doc:
     out = once_per_message(valid(staged))
     if keep_doc:
         # Re-parse after the exactly-once step so that the shuffle carries text only.
-        out = out.withColumn("doc", J.strict_object(F.col("text")))
+        out = J.with_strict_object(out, "text", "doc")
         if not keep_text:
             out = out.drop("text")
     return out
@@ -158,7 +188,7 @@ def write_staged(df: DataFrame, topic: str, path: str, fmt: str = "parquet") ->
     The output is partitioned by ``status`` (``valid``, ``skipped`` or the
     reject reason), so the body is parsed once for both tables.
     """
-    staged = stage(df, topic, keep_text=True)
+    staged = statuses(stage(df, topic, keep_text=True))
     status = F.when(F.col("reason").isNull(), "valid").when(F.col("reason") == SKIPPED, "skipped").otherwise(
         F.col("reason")
     )

@@ -223,9 +223,13 @@ def fired_windows(flagged: DataFrame, finals: DataFrame, clock: Clock) -> DataFr
     return agg.join(finals, [CLOCK], "inner").where(end_minus_one <= F.col("final_wm")).drop("final_wm")
 
 
-def window_line(first_text: Column, messages: Column, total: Column) -> Column:
-    """The first message as JSON, with ``count`` set to the total when the window holds more than one."""
-    replaced = F.to_json(J.with_member(J.strict_object(first_text), "count", total))
+def window_line(first_text: Column, messages: Column, total: Column, first_doc: Column | None = None) -> Column:
+    """The first message as JSON, with ``count`` set to the total when the window holds more than one.
+
+    ``first_doc`` is the parsed first message when already at hand.
+    """
+    doc = J.strict_object(first_text) if first_doc is None else first_doc
+    replaced = F.to_json(J.with_member(doc, "count", total))
     return F.when(messages > 1, replaced).otherwise(first_text)
 
 
@@ -233,12 +237,13 @@ def window_rows(fired: DataFrame, clock: Clock) -> DataFrame:
     """Result rows of a count job: key, window bounds, total and the result line."""
     start = F.timestamp_millis(F.col("window_start_ms"))
     end = F.timestamp_millis(F.col("window_start_ms") + F.lit(clock.window_ms))
+    fired = J.with_strict_object(fired, "first_text", "first_doc")
     return fired.select(
         "key",
         start.alias("window_start"),
         end.alias("window_end"),
         F.col("total").cast("long").alias("total"),
-        window_line(F.col("first_text"), F.col("messages"), F.col("total")).alias("line"),
+        window_line(F.col("first_text"), F.col("messages"), F.col("total"), F.col("first_doc")).alias("line"),
     )
 
 

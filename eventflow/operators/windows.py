@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.functions import json as J
 from eventflow.operators.watermarks import window_line, window_start_ms
 
 
@@ -68,13 +69,14 @@ def event_window_first_total(msgs: DataFrame, size_ms: int = 5000) -> DataFrame:
         .groupBy("key", "window_start_ms")
         .agg(F.count(F.lit(1)).alias("messages"), F.sum("count").cast("long").alias("total"), first.alias("first_text"))
     )
+    agg = J.with_strict_object(agg, "first_text", "first_doc")
     return agg.select(
         "key",
         F.timestamp_millis("window_start_ms").alias("window_start"),
         F.timestamp_millis(F.col("window_start_ms") + F.lit(size_ms)).alias("window_end"),
         "messages",
         "total",
-        window_line(F.col("first_text"), F.col("messages"), F.col("total")).alias("line"),
+        window_line(F.col("first_text"), F.col("messages"), F.col("total"), F.col("first_doc")).alias("line"),
     )
 
 

@@ -60,7 +60,7 @@ def ingest_word_records(spark: SparkSession, base: str) -> DataFrame:
 def read_topic_text(spark: SparkSession, base: str) -> DataFrame:
     """All four topics as one text stream with the envelope, once per message."""
     frames = [as_text(_topic(spark, base, t), t).withColumn("topic", F.lit(t)) for t in ALL_TOPICS]
-    return once_per_message(_union(frames), ("topic", "source_partition", "seq")).select(
+    return once_per_message(_union(frames)).select(
         "topic", *ENVELOPE, "text"
     )
 
@@ -75,7 +75,7 @@ def _statuses(spark: SparkSession, base: str) -> DataFrame:
         staging.stage(_topic(spark, base, t), t).select(F.lit(t).alias("topic"), "source_partition", "seq", "reason")
         for t in ALL_TOPICS
     ]
-    return once_per_message(_union(frames), ("topic", "source_partition", "seq"))
+    return once_per_message(_union(frames))
 
 
 def reject_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -327,12 +327,12 @@ def partition_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def arrival_rate_windows(spark: SparkSession, base: str) -> DataFrame:
-    rows = once_per_message(_raw_rows(spark, base), ("topic", "source_partition", "seq"))
+    rows = once_per_message(_raw_rows(spark, base))
     return windows.arrival_rate(rows, size_ms=2000)
 
 
 def quiet_periods(spark: SparkSession, base: str) -> DataFrame:
-    rows = once_per_message(_raw_rows(spark, base), ("topic", "source_partition", "seq"))
+    rows = once_per_message(_raw_rows(spark, base))
     return monitoring.quiet_periods(rows, min_gap_seconds=10)
 
 

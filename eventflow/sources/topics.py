@@ -117,10 +117,13 @@ def as_text(df: DataFrame, topic: str) -> DataFrame:
     return df.select(*ENVELOPE, text.alias("text"))
 
 
-def once_per_message(df: DataFrame, keys: tuple[str, ...] = ("source_partition", "seq")) -> DataFrame:
+def once_per_message(df: DataFrame) -> DataFrame:
     """Exactly-once view: rows equal in (source_partition, seq) are one message.
 
-    Copies are identical rows, so any survivor is correct. The aggregate is
-    partial per input partition, so replayed runs collapse before the shuffle.
+    Copies of a message are identical rows, so removing equal rows is the
+    same as keeping one row per offset, and it plans as a hash aggregate on
+    the row itself (partial per input partition, so replayed runs collapse
+    before the shuffle) rather than a sort-based ``first()`` per offset.
+    Project to the columns a job needs before calling it.
     """
-    return df.dropDuplicates(list(keys))
+    return df.distinct()

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions import json as J
-from eventflow.sources.topics import ENVELOPE, as_text, once_per_message
+from eventflow.sources.topics import ENVELOPE, as_text
 
 SKIPPED = ""
 BAD_JSON = "bad_json"
@@ -61,23 +61,22 @@ def _bounded(value: Column, type_name: str) -> Column:
     return value if type_name == "bigint" else value.try_cast(type_name)
 
 
-FENCE = "_fence"
-
-
 def stage(df: DataFrame, topic: str, keep_text: bool = False, keep_doc: bool = False) -> DataFrame:
     """Bind every message of ``topic`` to its record.
 
     Input: topic rows with the envelope and body. Output: envelope, the
-    typed record columns, ``reason`` (null when valid, "" when skipped) and
-    the ``_fence`` column used by :func:`valid` and :func:`rejected`.
+    typed record columns and ``reason`` (null when valid, "" when skipped).
     ``keep_text`` keeps the decoded body as ``text``; ``keep_doc`` keeps the
     parsed object as the VARIANT ``doc``.
 
     The work runs in layers (parse, members, typed fields) so that each
-    body is parsed once and each member read once. The last layer carries a
-    non-deterministic column; a filter on the result references it, which
-    stops Catalyst from pushing the filter below the layers and repeating
-    the parse inside it.
+    body is parsed once and each member read once: Catalyst keeps an
+    expensive expression that is used several times in its own projection.
+    The typed record leaves the layers through a generator (``inline`` of a
+    one-element array). Catalyst never pushes a filter on generated columns
+    below the generator, so filters on the record, whether written or
+    inferred from later joins, cannot be copied into the layers and repeat
+    the parse.
     """
     rec = RECORDS[topic]
     staged = J.with_strict_object(as_text(df, topic), "text", "doc")
@@ -120,13 +119,12 @@ def stage(df: DataFrame, topic: str, keep_text: bool = False, keep_doc: bool = F
         .when(~ints_ok, F.lit(BAD_INT))
         .when(~ts_ok, F.lit(BAD_TIMESTAMP))
     )
-    out = [*ENVELOPE, *[c.alias(n) for n, c in cols.items()], reason.alias("reason")]
+    fields = [*[c.alias(n) for n, c in cols.items()], reason.alias("reason")]
     if keep_text:
-        out.append(F.col("text"))
+        fields.append(F.col("text").alias("text"))
     if keep_doc:
-        out.append(F.col("doc"))
-    out.append(F.spark_partition_id().alias(FENCE))
-    return staged.select(*out)
+        fields.append(F.col("doc").alias("doc"))
+    return staged.select(*ENVELOPE, F.inline(F.array(F.struct(*fields))))
 
 
 def record_columns(topic: str) -> list[str]:
@@ -138,31 +136,39 @@ def record_columns(topic: str) -> list[str]:
     return cols
 
 
-def _fenced(condition: Column) -> Column:
-    return condition & (F.col(FENCE) >= 0)
+# Reasons as small codes, so that the exactly-once aggregate can carry them
+# in a fixed-width buffer: valid, skipped, then the reject reasons in order.
+REASONS = [None, SKIPPED, BAD_JSON, BAD_KEY, BAD_INT, BAD_TIMESTAMP]
 
 
-def valid(staged: DataFrame) -> DataFrame:
-    """Rows that bound to the record."""
-    return staged.where(_fenced(F.col("reason").isNull())).drop("reason", FENCE)
+def _reason_code(reason: Column) -> Column:
+    code = F.when(reason.isNull(), F.lit(0))
+    for i, r in enumerate(REASONS[1:], start=1):
+        code = code.when(reason == F.lit(r), F.lit(i))
+    return code
 
 
-def rejected(staged: DataFrame) -> DataFrame:
-    """Rows that are neither skipped nor valid, with their reason."""
-    return staged.where(_fenced(F.col("reason").isNotNull() & (F.col("reason") != SKIPPED))).drop(FENCE)
+def _reason_of(code: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(r).cast("string") for r in REASONS]), code + 1)
 
 
-def statuses(staged: DataFrame) -> DataFrame:
-    """Every row with its reason, without the fence."""
-    return staged.drop(FENCE)
+def once_with_status(staged: DataFrame) -> DataFrame:
+    """One row per message with ``_code``, the reason as a code (0 valid, 1 skipped, 2+ rejected).
+
+    Copies of a message are identical rows, so grouping on every column but
+    the reason is the exactly-once step. The code is an aggregate output, so
+    filters on it stay above the aggregate and never reach the parse.
+    """
+    cols = [c for c in staged.columns if c != "reason"]
+    return staged.groupBy(*cols).agg(F.max(_reason_code(F.col("reason"))).alias("_code"))
 
 
 def valid_messages(df: DataFrame, topic: str, keep_text: bool = False, keep_doc: bool = False) -> DataFrame:
     """Valid messages of a topic, once per (source_partition, seq)."""
     staged = stage(df, topic, keep_text=keep_text or keep_doc, keep_doc=False)
-    out = once_per_message(valid(staged))
+    out = once_with_status(staged).where(F.col("_code") == 0).drop("_code")
     if keep_doc:
-        # Re-parse after the exactly-once step so that the shuffle carries text only.
+        # Parse after the exactly-once step so that the shuffle carries text only.
         out = J.with_strict_object(out, "text", "doc")
         if not keep_text:
             out = out.drop("text")
@@ -176,9 +182,19 @@ def typed_table(df: DataFrame, topic: str) -> DataFrame:
 
 def quarantine(df: DataFrame, topic: str) -> DataFrame:
     """Rejected messages of a topic with topic name, text and reason, once per message."""
-    staged = stage(df, topic, keep_text=True)
-    return once_per_message(rejected(staged)).select(
-        F.lit(topic).alias("topic"), *ENVELOPE, "text", "reason"
+    staged = stage(df, topic, keep_text=True).select(*ENVELOPE, "text", "reason")
+    return (
+        once_with_status(staged)
+        .where(F.col("_code") >= 2)
+        .select(F.lit(topic).alias("topic"), *ENVELOPE, "text", _reason_of(F.col("_code")).alias("reason"))
+    )
+
+
+def statuses(df: DataFrame, topic: str) -> DataFrame:
+    """Every distinct message of a topic with its reason (null valid, "" skipped)."""
+    staged = stage(df, topic).select(*ENVELOPE, "reason")
+    return once_with_status(staged).select(
+        F.lit(topic).alias("topic"), *ENVELOPE, _reason_of(F.col("_code")).alias("reason")
     )
 
 
@@ -188,13 +204,12 @@ def write_staged(df: DataFrame, topic: str, path: str, fmt: str = "parquet") ->
     The output is partitioned by ``status`` (``valid``, ``skipped`` or the
     reject reason), so the body is parsed once for both tables.
     """
-    staged = statuses(stage(df, topic, keep_text=True))
-    status = F.when(F.col("reason").isNull(), "valid").when(F.col("reason") == SKIPPED, "skipped").otherwise(
-        F.col("reason")
-    )
+    staged = once_with_status(stage(df, topic, keep_text=True))
+    reason = _reason_of(F.col("_code"))
+    status = F.when(F.col("_code") == 0, "valid").when(F.col("_code") == 1, "skipped").otherwise(reason)
     (
-        once_per_message(staged)
-        .withColumn("status", status)
+        staged.withColumn("status", status)
+        .drop("_code")
         .write.mode("overwrite")
         .partitionBy("status")
         .format(fmt)

@@ -81,32 +81,31 @@ def prepare(msgs: DataFrame, clock: Clock) -> DataFrame:
 
 
 # Rows the clock scan emits: the watermark in force while a tick interval's
-# messages arrive, every watermark change at a tick, and every forced flush.
+# messages arrive, every watermark change at a tick, and every forced flush;
+# every row also carries the clock's final watermark.
 _SCAN_SCHEMA = (
-    f"{CLOCK} string, kind string, tick_idx long, tick_ms long, wm_ms long, m_before long, m_after long"
+    f"{CLOCK} string, kind string, tick_idx long, tick_ms long, wm_ms long, m_before long, m_after long, "
+    "final_wm long"
 )
 
 
 def _scan(policy: str, clock: Clock):
-    """The clock as a pandas function over one group's per-tick summaries."""
+    """The clock as a pandas function over the per-tick summaries of one or more clock groups."""
     w, lag, tick = clock.window_ms, clock.lag_ms, clock.tick_ms
+    flushing = policy in (IDLE, STALLED)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("tick_idx")
-        g = pdf[CLOCK].iloc[0]
-        ticks = pdf["tick_idx"].to_numpy(np.int64)
-        max_e = pdf["max_e"].to_numpy(np.int64)
-        a_t = pdf["a_t"].to_numpy(np.int64)
+    def one(g, ticks, max_e, a_t, out):
         m = p = a = 0
-        kinds, idx, tms, wms, mb, ma = [], [], [], [], [], []
+        first_row = len(out["kind"])
 
         def emit(kind, i, t, wm, before=None, after=None):
-            kinds.append(kind)
-            idx.append(i)
-            tms.append(t)
-            wms.append(wm)
-            mb.append(before)
-            ma.append(after)
+            out[CLOCK].append(g)
+            out["kind"].append(kind)
+            out["tick_idx"].append(i)
+            out["tick_ms"].append(t)
+            out["wm_ms"].append(wm)
+            out["m_before"].append(before)
+            out["m_after"].append(after)
 
         def flush_tick(lo_tick_ms):
             # First tick at or after lo whose distance from A exceeds P - M.
@@ -115,7 +114,7 @@ def _scan(policy: str, clock: Clock):
         prev = None
         for i in range(len(ticks)):
             s = int(ticks[i])
-            if prev is not None and policy in (IDLE, STALLED) and p > m:
+            if prev is not None and flushing and p > m:
                 t_flush = flush_tick((prev + 1) * tick)
                 if t_flush <= s * tick:
                     emit("flush", t_flush // tick, t_flush, p - lag, m, p)
@@ -123,33 +122,40 @@ def _scan(policy: str, clock: Clock):
                     m, a = p, t_flush
             emit("in", s, s * tick, m - lag)
             e = int(max_e[i])
-            if policy == IDLE:
-                m = max(m, e)
-                a = int(a_t[i])
-            elif policy == STALLED:
+            if policy == STALLED:
                 if e > m:
                     m = e
                     a = int(a_t[i])
             else:
                 m = max(m, e)
+                a = int(a_t[i])
             p = max(p, (m // w) * w + w + lag)
             emit("tick", s + 1, (s + 1) * tick, m - lag)
             prev = s
-        if prev is not None and policy in (IDLE, STALLED) and p > m:
+        if prev is not None and flushing and p > m:
             t_flush = flush_tick((prev + 1) * tick)
             emit("flush", t_flush // tick, t_flush, p - lag, m, p)
             emit("tick", t_flush // tick, t_flush, p - lag)
             m = p
-        emit("final", None, None, m - lag)
+        out["final_wm"].extend([m - lag] * (len(out["kind"]) - first_row))
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values([CLOCK, "tick_idx"], kind="stable")
+        out = {c: [] for c in (CLOCK, "kind", "tick_idx", "tick_ms", "wm_ms", "m_before", "m_after", "final_wm")}
+        groups = pdf[CLOCK].to_numpy()
+        ticks = pdf["tick_idx"].to_numpy(np.int64)
+        max_e = pdf["max_e"].to_numpy(np.int64)
+        a_t = pdf["a_t"].to_numpy(np.int64)
+        bounds = np.flatnonzero(groups[1:] != groups[:-1]) + 1 if len(groups) else np.array([], np.int64)
+        starts = np.concatenate([[0], bounds]) if len(groups) else []
+        ends = np.concatenate([bounds, [len(groups)]]) if len(groups) else []
+        for lo, hi in zip(starts, ends):
+            one(groups[lo], ticks[lo:hi], max_e[lo:hi], a_t[lo:hi], out)
         return pd.DataFrame(
             {
-                CLOCK: g,
-                "kind": kinds,
-                "tick_idx": pd.array(idx, dtype="Int64"),
-                "tick_ms": pd.array(tms, dtype="Int64"),
-                "wm_ms": pd.array(wms, dtype="Int64"),
-                "m_before": pd.array(mb, dtype="Int64"),
-                "m_after": pd.array(ma, dtype="Int64"),
+                CLOCK: pd.Series(out[CLOCK], dtype=object),
+                "kind": pd.Series(out["kind"], dtype=object),
+                **{c: pd.array(out[c], dtype="Int64") for c in ("tick_idx", "tick_ms", "wm_ms", "m_before", "m_after", "final_wm")},
             }
         )
 
@@ -160,8 +166,14 @@ def clock_trace(prepared: DataFrame, policy: str, clock: Clock) -> DataFrame:
     """Run a tick-driven clock (idle, stalled or bounded) over prepared messages.
 
     Returns the scan rows: ``in`` (watermark in force during a tick
-    interval), ``tick`` (watermark after a tick), ``flush`` (forced flushes)
-    and ``final`` (the watermark once ticks have run past the last message).
+    interval), ``tick`` (watermark after a tick) and ``flush`` (forced
+    flushes), each with ``final_wm``, the watermark once ticks have run past
+    the clock's last message.
+
+    Messages are first reduced to one row per clock and arrival tick. With
+    one clock per key, keys are hashed into as many scan groups as the
+    session has shuffle partitions, so a scan group holds many keys and a
+    hot key still contributes at most one row per tick.
     """
     if policy not in (IDLE, STALLED, BOUNDED):
         raise ValueError(f"not a tick-driven policy: {policy}")
@@ -175,7 +187,14 @@ def clock_trace(prepared: DataFrame, policy: str, clock: Clock) -> DataFrame:
         summary = prepared.groupBy(CLOCK, "tick_idx").agg(
             F.max("event_ms").alias("max_e"), F.max("t_ms").alias("a_t")
         )
-    return summary.groupBy(CLOCK).applyInPandas(_scan(policy, clock), _SCAN_SCHEMA)
+    if clock.per_key:
+        groups = int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        bucket = F.pmod(F.xxhash64(CLOCK), F.lit(groups))
+    else:
+        bucket = F.lit(0)
+    return summary.withColumn("_scan_group", bucket).groupBy("_scan_group").applyInPandas(
+        _scan(policy, clock), _SCAN_SCHEMA
+    )
 
 
 def _with_late_flag(prepared: DataFrame, wm_in: DataFrame, clock: Clock) -> DataFrame:
@@ -197,30 +216,34 @@ def flag_late(prepared: DataFrame, policy: str, clock: Clock, trace: DataFrame |
             inclusive=False,
         ).drop("_wm_candidate")
         end_minus_one = F.col("window_start_ms") + F.lit(clock.window_ms - 1)
-        return d.withColumn("late", F.coalesce(end_minus_one <= F.col("watermark_ms"), F.lit(False)))
+        finals = prepared.groupBy(CLOCK).agg((F.max("event_ms") - F.lit(clock.lag_ms)).alias("final_wm"))
+        return d.withColumn("late", F.coalesce(end_minus_one <= F.col("watermark_ms"), F.lit(False))).join(
+            finals, [CLOCK], "left"
+        )
     trace = trace if trace is not None else clock_trace(prepared, policy, clock)
-    wm_in = trace.where(F.col("kind") == "in").select(CLOCK, "tick_idx", F.col("wm_ms").alias("watermark_ms"))
+    wm_in = trace.where(F.col("kind") == "in").select(
+        CLOCK, "tick_idx", F.col("wm_ms").alias("watermark_ms"), "final_wm"
+    )
     return _with_late_flag(prepared, wm_in, clock)
 
 
-def final_watermarks(prepared: DataFrame, policy: str, clock: Clock, trace: DataFrame | None = None) -> DataFrame:
-    """The watermark each clock group reaches once the input is exhausted."""
-    if policy == PER_RECORD:
-        return prepared.groupBy(CLOCK).agg((F.max("event_ms") - F.lit(clock.lag_ms)).alias("final_wm"))
-    trace = trace if trace is not None else clock_trace(prepared, policy, clock)
-    return trace.where(F.col("kind") == "final").select(CLOCK, F.col("wm_ms").alias("final_wm"))
-
+def fired_windows(flagged: DataFrame, clock: Clock, with_text: bool = True) -> DataFrame:
+    """Per key and window: totals over kept messages and the first kept message, for windows that fired.
 
-def fired_windows(flagged: DataFrame, finals: DataFrame, clock: Clock) -> DataFrame:
-    """Per key and window: totals over kept messages, first kept message, for windows that fired."""
-    first = F.min_by(F.col("text"), F.struct("arrival_ts", "source_partition", "seq"))
-    agg = (
+    A window fires when its clock's final watermark reaches its end - 1 ms;
+    the final watermark travels on every flagged message.
+    """
+    aggs = [F.count(F.lit(1)).alias("messages"), F.sum("count").alias("total"), F.max("final_wm").alias("final_wm")]
+    if with_text:
+        aggs.append(F.min_by(F.col("text"), F.struct("arrival_ts", "source_partition", "seq")).alias("first_text"))
+    end_minus_one = F.col("window_start_ms") + F.lit(clock.window_ms - 1)
+    return (
         flagged.where(~F.col("late"))
+        .where(end_minus_one <= F.col("final_wm"))
         .groupBy(CLOCK, "key", "window_start_ms")
-        .agg(F.count(F.lit(1)).alias("messages"), F.sum("count").alias("total"), first.alias("first_text"))
+        .agg(*aggs)
+        .drop("final_wm")
     )
-    end_minus_one = F.col("window_start_ms") + F.lit(clock.window_ms - 1)
-    return agg.join(finals, [CLOCK], "inner").where(end_minus_one <= F.col("final_wm")).drop("final_wm")
 
 
 def window_line(first_text: Column, messages: Column, total: Column, first_doc: Column | None = None) -> Column:
@@ -253,10 +276,8 @@ def count_job(msgs: DataFrame, policy: str, clock: Clock = Clock()) -> DataFrame
     ``msgs`` are valid timed-count messages once each, with ``text``.
     """
     prepared = prepare(msgs, clock)
-    trace = clock_trace(prepared, policy, clock) if policy != PER_RECORD else None
-    flagged = flag_late(prepared, policy, clock, trace)
-    finals = final_watermarks(prepared, policy, clock, trace)
-    return window_rows(fired_windows(flagged, finals, clock), clock)
+    flagged = flag_late(prepared, policy, clock)
+    return window_rows(fired_windows(flagged, clock), clock)
 
 
 def late_rows(msgs: DataFrame, policy: str, clock: Clock = Clock()) -> DataFrame:
@@ -312,11 +333,10 @@ def fire_times(msgs: DataFrame, policy: str, clock: Clock = Clock()) -> DataFram
     are both bounded by the time span, so they meet in a cogrouped pandas
     lookup; the per-window result then joins back to the keys.
     """
-    prepared = prepare(msgs.withColumn("text", F.lit(None).cast("string")), clock)
+    prepared = prepare(msgs, clock)
     trace = clock_trace(prepared, policy, clock)
     flagged = flag_late(prepared, policy, clock, trace)
-    finals = final_watermarks(prepared, policy, clock, trace)
-    fired = fired_windows(flagged, finals, clock)
+    fired = fired_windows(flagged, clock, with_text=False)
     ticks = trace.where(F.col("kind") == "tick").select(CLOCK, "tick_ms", "wm_ms")
     starts = fired.select(CLOCK, "window_start_ms").distinct()
     lookup = (

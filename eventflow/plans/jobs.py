@@ -71,11 +71,7 @@ def reject_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _statuses(spark: SparkSession, base: str) -> DataFrame:
-    frames = [
-        staging.stage(_topic(spark, base, t), t).select(F.lit(t).alias("topic"), "source_partition", "seq", "reason")
-        for t in ALL_TOPICS
-    ]
-    return once_per_message(_union(frames))
+    return _union([staging.statuses(_topic(spark, base, t), t) for t in ALL_TOPICS])
 
 
 def reject_counts(spark: SparkSession, base: str) -> DataFrame:

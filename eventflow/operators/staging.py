@@ -163,6 +163,11 @@ def once_with_status(staged: DataFrame) -> DataFrame:
     return staged.groupBy(*cols).agg(F.max(_reason_code(F.col("reason"))).alias("_code"))
 
 
+def valid(staged: DataFrame) -> DataFrame:
+    """Rows of :func:`stage` that bound to the record (copies not removed)."""
+    return staged.where(F.col("reason").isNull()).drop("reason")
+
+
 def valid_messages(df: DataFrame, topic: str, keep_text: bool = False, keep_doc: bool = False) -> DataFrame:
     """Valid messages of a topic, once per (source_partition, seq)."""
     staged = stage(df, topic, keep_text=keep_text or keep_doc, keep_doc=False)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from eventflow.operators import changelog, monitoring, patterns, staging, watermarks, windows
 from eventflow.operators.watermarks import Clock
-from eventflow.session import use_utc
+from eventflow.plans import sinks
+from eventflow.session import fresh_folder, use_utc
 from eventflow.sources.topics import ALL_TOPICS, ENVELOPE, as_text, body_bytes, once_per_message, read_topic
 
 COUNT_WINDOW = Clock(window_ms=5000, lag_ms=1000, tick_ms=1000)
@@ -388,3 +389,19 @@ def word_table_changelog(spark: SparkSession, base: str) -> DataFrame:
 
 def word_totals(spark: SparkSession, base: str) -> DataFrame:
     return changelog.grouped_totals(word_records(spark, base), "word", "count")
+
+
+def word_totals_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Per-word totals kept in a merged table, fed one arrival hour at a time.
+
+    Each hour's sums are merged under the batch name ``hour=<start>``; the
+    first hour is then offered again to show that a rerun changes nothing.
+    The table lives below the session's checkpoint folder.
+    """
+    table = fresh_folder(spark, "word-totals")
+    records = word_records(spark, base).withColumn("hour_start", monitoring.hour_start())
+    hours = [r[0] for r in records.select("hour_start").distinct().orderBy("hour_start").collect()]
+    for h in hours + hours[:1]:
+        sums = changelog.grouped_totals(records.where(F.col("hour_start") == F.lit(h)), "word", "count")
+        sinks.merge_batch(spark, table, f"hour={h.isoformat()}", sums, sinks.WORD_TOTALS_SCHEMA, ["word"], sinks.add_word_totals)
+    return sinks.read_merged(spark, table, sinks.WORD_TOTALS_SCHEMA)

@@ -89,73 +89,82 @@ _SCAN_SCHEMA = (
 )
 
 
-def _scan(policy: str, clock: Clock):
-    """The clock as a pandas function over the per-tick summaries of one or more clock groups."""
-    w, lag, tick = clock.window_ms, clock.lag_ms, clock.tick_ms
+def run_clock(policy, w, lag, tick, ticks, max_e, a_t, state, until_ms, emit):
+    """Advance one clock over per-tick summaries, oldest first; returns the new state.
+
+    ``state`` is ``(m, p, a, prev)``: highest event time, expiry, last
+    activity and the last tick index with messages (None before any).
+    ``until_ms`` bounds the trailing ticks after the last summary: None runs
+    them until the clock settles (the input is complete), a number runs the
+    ticks at or before that arrival time. ``emit(kind, tick_idx, tick_ms,
+    wm, before, after)`` receives ``in``, ``tick`` and ``flush`` rows.
+    """
+    m, p, a, prev = state
     flushing = policy in (IDLE, STALLED)
 
-    def one(g, ticks, max_e, a_t, out):
-        m = p = a = 0
-        first_row = len(out["kind"])
-
-        def emit(kind, i, t, wm, before=None, after=None):
-            out[CLOCK].append(g)
-            out["kind"].append(kind)
-            out["tick_idx"].append(i)
-            out["tick_ms"].append(t)
-            out["wm_ms"].append(wm)
-            out["m_before"].append(before)
-            out["m_after"].append(after)
-
-        def flush_tick(lo_tick_ms):
-            # First tick at or after lo whose distance from A exceeds P - M.
-            return max(lo_tick_ms, ((a + p - m) // tick + 1) * tick)
-
-        prev = None
-        for i in range(len(ticks)):
-            s = int(ticks[i])
-            if prev is not None and flushing and p > m:
-                t_flush = flush_tick((prev + 1) * tick)
-                if t_flush <= s * tick:
-                    emit("flush", t_flush // tick, t_flush, p - lag, m, p)
-                    emit("tick", t_flush // tick, t_flush, p - lag)
-                    m, a = p, t_flush
-            emit("in", s, s * tick, m - lag)
-            e = int(max_e[i])
-            if policy == STALLED:
-                if e > m:
-                    m = e
-                    a = int(a_t[i])
-            else:
-                m = max(m, e)
-                a = int(a_t[i])
-            p = max(p, (m // w) * w + w + lag)
-            emit("tick", s + 1, (s + 1) * tick, m - lag)
-            prev = s
+    def flush_tick(lo_tick_ms):
+        # First tick at or after lo whose distance from A exceeds P - M.
+        return max(lo_tick_ms, ((a + p - m) // tick + 1) * tick)
+
+    for i in range(len(ticks)):
+        s = int(ticks[i])
         if prev is not None and flushing and p > m:
             t_flush = flush_tick((prev + 1) * tick)
+            if t_flush <= s * tick:
+                emit("flush", t_flush // tick, t_flush, p - lag, m, p)
+                emit("tick", t_flush // tick, t_flush, p - lag, None, None)
+                m, a = p, t_flush
+        emit("in", s, s * tick, m - lag, None, None)
+        e = int(max_e[i])
+        if policy == STALLED:
+            if e > m:
+                m = e
+                a = int(a_t[i])
+        else:
+            m = max(m, e)
+            a = int(a_t[i])
+        p = max(p, (m // w) * w + w + lag)
+        emit("tick", s + 1, (s + 1) * tick, m - lag, None, None)
+        prev = s
+    if prev is not None and flushing and p > m:
+        t_flush = flush_tick((prev + 1) * tick)
+        if until_ms is None or t_flush <= until_ms:
             emit("flush", t_flush // tick, t_flush, p - lag, m, p)
-            emit("tick", t_flush // tick, t_flush, p - lag)
-            m = p
-        out["final_wm"].extend([m - lag] * (len(out["kind"]) - first_row))
+            emit("tick", t_flush // tick, t_flush, p - lag, None, None)
+            m, a = p, t_flush
+    return m, p, a, prev
+
+
+def _scan(policy: str, clock: Clock):
+    """The clock as a pandas function over the per-tick summaries of one or more clock groups."""
+    w, lag, tick = clock.window_ms, clock.lag_ms, clock.tick_ms
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values([CLOCK, "tick_idx"], kind="stable")
-        out = {c: [] for c in (CLOCK, "kind", "tick_idx", "tick_ms", "wm_ms", "m_before", "m_after", "final_wm")}
+        cols = (CLOCK, "kind", "tick_idx", "tick_ms", "wm_ms", "m_before", "m_after", "final_wm")
+        out = {c: [] for c in cols}
         groups = pdf[CLOCK].to_numpy()
         ticks = pdf["tick_idx"].to_numpy(np.int64)
         max_e = pdf["max_e"].to_numpy(np.int64)
         a_t = pdf["a_t"].to_numpy(np.int64)
-        bounds = np.flatnonzero(groups[1:] != groups[:-1]) + 1 if len(groups) else np.array([], np.int64)
-        starts = np.concatenate([[0], bounds]) if len(groups) else []
-        ends = np.concatenate([bounds, [len(groups)]]) if len(groups) else []
-        for lo, hi in zip(starts, ends):
-            one(groups[lo], ticks[lo:hi], max_e[lo:hi], a_t[lo:hi], out)
+        cuts = np.flatnonzero(groups[1:] != groups[:-1]) + 1
+        for lo, hi in zip(np.concatenate([[0], cuts]), np.concatenate([cuts, [len(groups)]])):
+            if hi <= lo:
+                continue
+            g = groups[lo]
+            first_row = len(out["kind"])
+
+            def emit(kind, i, t, wm, before, after):
+                for c, v in zip(cols[:-1], (g, kind, i, t, wm, before, after)):
+                    out[c].append(v)
+
+            m, _, _, _ = run_clock(policy, w, lag, tick, ticks[lo:hi], max_e[lo:hi], a_t[lo:hi], (0, 0, 0, None), None, emit)
+            out["final_wm"].extend([m - lag] * (len(out["kind"]) - first_row))
         return pd.DataFrame(
             {
                 CLOCK: pd.Series(out[CLOCK], dtype=object),
                 "kind": pd.Series(out["kind"], dtype=object),
-                **{c: pd.array(out[c], dtype="Int64") for c in ("tick_idx", "tick_ms", "wm_ms", "m_before", "m_after", "final_wm")},
+                **{c: pd.array(out[c], dtype="Int64") for c in cols[2:]},
             }
         )
 

@@ -405,3 +405,27 @@ def word_totals_merge(spark: SparkSession, base: str) -> DataFrame:
         sums = changelog.grouped_totals(records.where(F.col("hour_start") == F.lit(h)), "word", "count")
         sinks.merge_batch(spark, table, f"hour={h.isoformat()}", sums, sinks.WORD_TOTALS_SCHEMA, ["word"], sinks.add_word_totals)
     return sinks.read_merged(spark, table, sinks.WORD_TOTALS_SCHEMA)
+
+
+def window_results_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Idle-flush count results upserted by (key, window_start), one arrival hour per batch.
+
+    The clock and open windows carry from hour to hour in a state folder;
+    after the last hour a closing step lets the clock run out. Each batch's
+    fired windows are merged into the results table under the batch name,
+    and the first hour is offered again to show that a rerun is a no-op.
+    """
+    from eventflow.streaming import count_job as incremental
+
+    state = fresh_folder(spark, "count-state")
+    fired = fresh_folder(spark, "count-fired")
+    table = fresh_folder(spark, "count-results")
+    rows = _topic(spark, base, "count_msgs").withColumn("hour_start", monitoring.hour_start())
+    hours = [r[0] for r in rows.select("hour_start").distinct().orderBy("hour_start").collect()]
+    batches = [(f"hour={h.isoformat()}", rows.where(F.col("hour_start") == F.lit(h)).drop("hour_start"), -1) for h in hours]
+    batches.append(("closing", rows.drop("hour_start").limit(0), None))
+    for i, (name, batch, until) in enumerate(batches):
+        out = incremental.advance(spark, batch, i, state, fired, until_ms=until)
+        sinks.merge_batch(spark, table, name, out, sinks.COUNT_RESULTS_SCHEMA, ["key", "window_start"], sinks.upsert_rows)
+    sinks.merge_batch(spark, table, batches[0][0], spark.createDataFrame([], sinks.COUNT_RESULTS_SCHEMA), sinks.COUNT_RESULTS_SCHEMA, ["key", "window_start"], sinks.upsert_rows)
+    return sinks.read_merged(spark, table, sinks.COUNT_RESULTS_SCHEMA)

@@ -344,3 +344,53 @@ def reject_counts(statuses: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
     )
 
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# The log reports depend only on the envelope and body lengths, so plain SQL
+# over the four topic tables (registered under their names) states them
+# exactly. Tests run these statements in DuckDB and compare.
+
+_ALL_ROWS_SQL = """
+    SELECT 'count_msgs' AS topic, source_partition, seq, arrival_ts, coalesce(octet_length(encode(raw)), 0) AS bytes FROM count_msgs
+    UNION ALL SELECT 'metric_msgs', source_partition, seq, arrival_ts, coalesce(octet_length(encode(raw)), 0) FROM metric_msgs
+    UNION ALL SELECT 'pattern_msgs', source_partition, seq, arrival_ts, coalesce(octet_length(encode(raw)), 0) FROM pattern_msgs
+    UNION ALL SELECT 'word_msgs', source_partition, seq, arrival_ts, coalesce(octet_length(payload), 0) FROM word_msgs
+"""
+
+REPLAYED_ROWS_SQL = f"""
+WITH all_rows AS ({_ALL_ROWS_SQL})
+SELECT topic, source_partition, seq, CAST(count(*) AS INTEGER) AS copies, min(arrival_ts) AS arrival_ts
+FROM all_rows GROUP BY topic, source_partition, seq HAVING count(*) > 1
+"""
+
+PARTITION_SUMMARY_SQL = f"""
+WITH all_rows AS ({_ALL_ROWS_SQL}),
+msgs AS (
+    SELECT topic, source_partition, seq, count(*) AS copies, min(arrival_ts) AS arrival_ts, max(bytes) AS bytes
+    FROM all_rows GROUP BY topic, source_partition, seq
+)
+SELECT topic, source_partition,
+       CAST(sum(copies) AS BIGINT) AS rows, count(*) AS messages, CAST(sum(copies) - count(*) AS BIGINT) AS replayed,
+       min(seq) AS first_seq, max(seq) AS last_seq, max(seq) - min(seq) + 1 - count(*) AS missing,
+       min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM msgs GROUP BY topic, source_partition
+"""
+
+ARRIVAL_RATE_WINDOWS_SQL = f"""
+WITH all_rows AS ({_ALL_ROWS_SQL}),
+msgs AS (SELECT DISTINCT topic, source_partition, seq, arrival_ts, bytes FROM all_rows)
+SELECT topic, make_timestamp(epoch_us(arrival_ts) - epoch_us(arrival_ts) % 2000000) AS window_start,
+       count(*) AS messages, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM msgs GROUP BY 1, 2
+"""
+
+QUIET_PERIODS_SQL = f"""
+WITH all_rows AS ({_ALL_ROWS_SQL}),
+msgs AS (SELECT DISTINCT topic, source_partition, seq, epoch_us(arrival_ts) AS us FROM all_rows),
+tagged AS (SELECT topic, us FROM msgs UNION ALL SELECT 'all' AS topic, us FROM msgs),
+gaps AS (SELECT topic, us AS start_us, lead(us) OVER (PARTITION BY topic ORDER BY us) AS end_us FROM tagged)
+SELECT topic, make_timestamp(start_us) AS gap_start, make_timestamp(end_us) AS gap_end, end_us - start_us AS gap_us
+FROM gaps WHERE end_us - start_us >= 10000000
+"""

@@ -43,10 +43,22 @@ def topic_path(base_dir: str, topic: str) -> str:
     return f"{base_dir.rstrip('/')}/{topic}.parquet"
 
 
-def read_topic(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
-    """Read one topic table (parquet) with its declared envelope schema."""
+def read_topic(spark: SparkSession, base_dir: str, topic: str, spread: bool = True) -> DataFrame:
+    """Read one topic table (parquet) with its declared envelope schema.
+
+    Parsing bodies is the costly step of every job. When the table splits
+    into fewer read tasks than the cluster runs at once (a small table, or
+    one large row group), ``spread`` deals the rows round-robin over all
+    task slots before any parsing; large inputs already have more splits
+    than slots and are read as they are.
+    """
     body = body_column(topic)
-    return spark.read.schema(envelope_schema(body)).parquet(topic_path(base_dir, topic))
+    df = spark.read.schema(envelope_schema(body)).parquet(topic_path(base_dir, topic))
+    if spread:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
 
 
 def read_topic_stream(

@@ -51,6 +51,19 @@ def valid_stream(stream: DataFrame, topic: str, delay: str = "0 seconds", keep_t
     return staging.valid(staged).dropDuplicatesWithinWatermark(["source_partition", "seq"])
 
 
+def rejects(stream: DataFrame, topic: str) -> DataFrame:
+    """Rejected messages of a topic stream with topic, text and reason (copies included)."""
+    staged = staging.stage(stream, topic, keep_text=True)
+    return staged.where(F.col("reason").isNotNull() & (F.col("reason") != staging.SKIPPED)).select(
+        F.lit(topic).alias("topic"), "source_partition", "seq", "arrival_ts", "text", "reason"
+    )
+
+
+def quarantine_stream(stream: DataFrame, topic: str, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Run alongside a job: append every rejected message, with its reason, to a quarantine folder."""
+    return _start(rejects(stream, topic), sink, checkpoint, "append", available_now)
+
+
 def _start(df: DataFrame, sink: str, checkpoint: str, mode: str = "append", available_now: bool = True, fmt: str = "parquet") -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).format(fmt).option("checkpointLocation", checkpoint).option("path", sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")

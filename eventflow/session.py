@@ -33,3 +33,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def lineage_cuts_enabled(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write below the session's checkpoint folder.
+
+    Only propagates the configured ``spark.checkpoint.dir`` to the context
+    when the context has none; it never chooses a folder itself.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))

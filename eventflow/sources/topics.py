@@ -55,8 +55,13 @@ def read_topic(spark: SparkSession, base_dir: str, topic: str, spread: bool = Tr
     body = body_column(topic)
     df = spark.read.schema(envelope_schema(body)).parquet(topic_path(base_dir, topic))
     if spread:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
+        try:
+            slots = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without RDD access (remote clients) read the input as it is.
+            return df
+        if splits < slots:
             df = df.repartition(slots)
     return df
 

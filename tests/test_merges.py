@@ -21,3 +21,31 @@ def test_window_results_merge(spark, base):
         )
 
     assert lines(jobs.window_results_merge(spark, base)) == lines(jobs.count_job(spark, base))
+
+
+def test_incremental_count_job_with_empty_batches(spark, base):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from eventflow.sources.topics import read_topic
+    from eventflow.streaming import count_job
+
+    folder = tempfile.mkdtemp(prefix="incremental-")
+    rows = read_topic(spark, base, "count_msgs")
+    middle = rows.select(F.percentile_approx(F.unix_micros("arrival_ts"), 0.5)).first()[0]
+    first = rows.where(F.unix_micros("arrival_ts") < middle)
+    second = rows.where(F.unix_micros("arrival_ts") >= middle)
+    empty = rows.limit(0)
+    state, results = os.path.join(folder, "state"), os.path.join(folder, "results")
+    # An empty batch moves no time: it must neither flush nor fire anything.
+    for i, (batch, until) in enumerate([(first, -1), (empty, -1), (second, -1), (empty, -1), (empty, None)]):
+        count_job.advance(spark, batch, i, state, results, until_ms=until)
+
+    def lines(df):
+        return Counter(
+            (r.key, r.window_start, r.total, json.dumps(json.loads(r.line), sort_keys=True)) for r in df.collect()
+        )
+
+    assert lines(spark.read.parquet(results).drop("batch")) == lines(jobs.count_job(spark, base))

@@ -211,13 +211,14 @@ def distinct_keys_by_hour(msgs: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def lag_ms(msgs: DataFrame) -> Column:
+def lag_ms() -> Column:
+    """Arrival time in ms (truncated) minus event time in ms; negative when the event is ahead."""
     return arrival_ms() - F.col("event_ms")
 
 
 def lateness_quantiles(msgs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 of event-time lag per arrival hour (rank error about 1/accuracy)."""
-    q = F.percentile_approx(lag_ms(msgs), [0.5, 0.9, 0.99], accuracy)
+    q = F.percentile_approx(lag_ms(), [0.5, 0.9, 0.99], accuracy)
     return msgs.groupBy(hour_start().alias("hour_start")).agg(F.count(F.lit(1)).alias("messages"), q.alias("q")).select(
         "hour_start",
         "messages",
@@ -233,7 +234,7 @@ def lateness_by_key(msgs: DataFrame) -> DataFrame:
     The median comes from counts per (key, lag) and a cumulative count per
     key, so no key's lags are ever gathered into one buffer.
     """
-    d = msgs.select("key", lag_ms(msgs).alias("lag"))
+    d = msgs.select("key", lag_ms().alias("lag"))
     per_lag = d.groupBy("key", "lag").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy("key").orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     wk = Window.partitionBy("key")

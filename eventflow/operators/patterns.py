@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.operators import ordered
-from eventflow.sources.topics import ORDER
 
 
 @dataclass(frozen=True)
@@ -51,10 +50,6 @@ def null_safe_groups(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame,
     return df, out
 
 
-def _drop_groups(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.drop(*columns)
-
-
 def step_tags(events: DataFrame, pattern: Pattern | None = None) -> DataFrame:
     """Each event with the steps it satisfies; a null comparison counts as false."""
     p = pattern or default_pattern()
@@ -106,7 +101,7 @@ def _candidates(events: DataFrame, p: Pattern, partition_by: Sequence[str]) -> D
         .withColumn("_mid", F.coalesce(p.middle, F.lit(False)))
     )
     d = ordered.next_row(d, ["source_partition", "seq", "_mid", "_end"], "_next", partition_by=groups)
-    return _drop_groups(d, groups)
+    return d.drop(*groups)
 
 
 def start_line(event_id: Column, name: Column, type_: Column) -> Column:
@@ -146,5 +141,3 @@ def open_starts(events: DataFrame, pattern: Pattern | None = None, partition_by:
         F.when(has_middle, F.col("_next.seq")).alias("middle_seq"),
     )
 
-
-ORDER_COLUMNS = ORDER

@@ -97,7 +97,8 @@ def stage(df: DataFrame, topic: str, keep_text: bool = False, keep_doc: bool = F
 
     ints_ok = F.lit(True)
     for member, column, type_name in rec.int_members:
-        value = _bounded(J.lenient_int(*mem(member)[:1], t=mem(member)[1]), type_name)
+        m, t = mem(member)
+        value = _bounded(J.lenient_int(m, t=t), type_name)
         cols[column] = value
         ints_ok = ints_ok & value.isNotNull()
 

@@ -263,3 +263,24 @@ def pattern_matches(stream: DataFrame) -> DataFrame:
 def pattern_stream(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     return _start(pattern_matches(stream), sink, checkpoint, "append", available_now)
 
+
+def _device_matcher(key, batches, state):
+    device = key[0]
+    for out in _matcher(key, batches, state):
+        yield out.assign(device=device)
+
+
+def pattern_matches_by_device(stream: DataFrame) -> DataFrame:
+    """Per-device sequence matches; each device's partial matches are its own state group.
+
+    Events without a device form one group of their own.
+    """
+    events = valid_stream(stream, "pattern_msgs")
+    return events.groupBy("device").applyInPandasWithState(
+        _device_matcher, "device string, " + _MATCH_SCHEMA, _PATTERN_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def pattern_stream_by_device(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    return _start(pattern_matches_by_device(stream), sink, checkpoint, "append", available_now)
+

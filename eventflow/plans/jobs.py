@@ -420,7 +420,7 @@ def window_results_merge(spark: SparkSession, base: str) -> DataFrame:
     rows = _topic(spark, base, "count_msgs").withColumn("hour_start", monitoring.hour_start())
     hours = [r[0] for r in rows.select("hour_start").distinct().orderBy("hour_start").collect()]
     batches = [(f"hour={h.isoformat()}", rows.where(F.col("hour_start") == F.lit(h)).drop("hour_start"), -1) for h in hours]
-    batches.append(("closing", rows.drop("hour_start").limit(0), None))
+    batches.append(("closing", rows.drop("hour_start").where(F.lit(False)), None))
     for i, (name, batch, until) in enumerate(batches):
         out = incremental.advance(spark, batch, i, state, fired, until_ms=until)
         sinks.merge_batch(spark, table, name, out, sinks.COUNT_RESULTS_SCHEMA, ["key", "window_start"], sinks.upsert_rows)

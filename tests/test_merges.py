@@ -37,7 +37,7 @@ def test_incremental_count_job_with_empty_batches(spark, base):
     middle = rows.select(F.percentile_approx(F.unix_micros("arrival_ts"), 0.5)).first()[0]
     first = rows.where(F.unix_micros("arrival_ts") < middle)
     second = rows.where(F.unix_micros("arrival_ts") >= middle)
-    empty = rows.limit(0)
+    empty = rows.where(F.lit(False))
     state, results = os.path.join(folder, "state"), os.path.join(folder, "results")
     # An empty batch moves no time: it must neither flush nor fire anything.
     for i, (batch, until) in enumerate([(first, -1), (empty, -1), (second, -1), (empty, -1), (empty, None)]):

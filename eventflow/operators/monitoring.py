@@ -163,17 +163,13 @@ def _misra_gries(capacity: int):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters: dict[str, int] = {}
-        n = 0
         for pdf in batches:
-            n += len(pdf)
             for key, c in pdf["key"].value_counts(sort=False).items():
                 counters[key] = counters.get(key, 0) + int(c)
             if len(counters) > capacity:
                 cut = sorted(counters.values(), reverse=True)[capacity]
                 counters = {k: v - cut for k, v in counters.items() if v > cut}
-        yield pd.DataFrame(
-            {"key": list(counters), "c": list(counters.values()), "n": [n] * len(counters)}
-        ) if counters else pd.DataFrame({"key": pd.Series([], dtype=str), "c": [], "n": []})
+        yield pd.DataFrame({"key": pd.Series(list(counters), dtype=object), "c": pd.Series(list(counters.values()), dtype="int64")})
 
     return run
 
@@ -191,7 +187,7 @@ def heavy_hitters(msgs: DataFrame, min_share: float = 0.01, error: float = 0.001
     """
     capacity = int(round(1 / error))
     n_total = msgs.select(F.count(F.lit(1))).scalar()
-    summaries = msgs.select("key").mapInPandas(_misra_gries(capacity), "key string, c long, n long")
+    summaries = msgs.select("key").mapInPandas(_misra_gries(capacity), "key string, c long")
     merged = summaries.groupBy("key").agg(F.sum("c").alias("c"))
     # The (capacity+1)-th largest merged counter, as a scalar over a bounded top-k.
     cut_rows = merged.orderBy(F.col("c").desc()).limit(capacity + 1)

@@ -157,28 +157,3 @@ def next_match(
         .drop("_carry", "_within", "_hit", BUCKET)
     )
 
-
-def previous_value(
-    df: DataFrame,
-    value: str,
-    out: str,
-    partition_by: Sequence[str] = (),
-    order_by: Sequence[str] = ORDER,
-    bucket: Column | None = None,
-) -> DataFrame:
-    """Add ``out`` = ``value`` of the row just before in order (null for the first)."""
-    part = list(partition_by)
-    d = _with_bucket(df, bucket)
-    w = Window.partitionBy(*part, BUCKET).orderBy(*_orders(order_by))
-    d = d.withColumn("_within", F.lag(value).over(w))
-    keyed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)], F.col(value).alias("_v"))
-    buckets = d.groupBy(*part, BUCKET).agg(F.max(keyed).alias("_last"))
-    wb = Window.partitionBy(*part).orderBy(BUCKET)
-    carry = buckets.select(*part, BUCKET, F.lag(F.col("_last._v")).over(wb).alias("_carry"))
-    first_in_bucket = F.row_number().over(w) == 1
-    return (
-        d.withColumn("_first", first_in_bucket)
-        .join(carry, [*part, BUCKET], "left")
-        .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_within")))
-        .drop("_carry", "_within", "_first", BUCKET)
-    )

@@ -67,18 +67,23 @@ def read_topic(spark: SparkSession, base_dir: str, topic: str, spread: bool = Tr
 
 
 def read_topic_stream(
-    spark: SparkSession, base_dir: str, topic: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base_dir: str,
+    topic: str,
+    max_files_per_trigger: int | None = None,
+    folder: bool = False,
 ) -> DataFrame:
-    """Read a folder of topic files as a stream with the same envelope schema.
+    """Read topic files as a stream with the same envelope schema.
 
-    This is the offline stand-in for a broker: files replayed in order play
-    the role of fetched log batches.
+    This is the offline stand-in for a broker: files arriving in order play
+    the role of fetched log batches. ``base_dir`` holds ``<topic>.parquet``,
+    or with ``folder`` it is itself the watched folder of the topic's files.
     """
     body = body_column(topic)
     reader = spark.readStream.schema(envelope_schema(body))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(topic_path(base_dir, topic))
+    return reader.parquet(base_dir if folder else topic_path(base_dir, topic))
 
 
 def read_kafka_topic(

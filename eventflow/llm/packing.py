@@ -13,6 +13,7 @@ most a few sequences, which is a small share of a shard.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -39,6 +40,7 @@ _encoders: dict[str, tuple] = {}
 def _encoder(vocabulary: str) -> tuple:
     """Tokenizer, splitter and remembered ids of one vocabulary in this worker process."""
     if vocabulary not in _encoders:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core already
         tokenizer = Tokenizer.from_file(vocabulary)
         special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         _encoders[vocabulary] = tokenizer, splitter(special), {}

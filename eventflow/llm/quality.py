@@ -8,12 +8,10 @@ shares and the weights.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.labelled import labelled_texts, remainder
@@ -90,26 +88,28 @@ def fit(examples: DataFrame) -> np.ndarray:
     return weights
 
 
+def quality_score(spark: SparkSession, weights: np.ndarray, text: Column) -> Column:
+    """Chance that ``text`` is of good quality, 0 to 1. Null and empty texts have no features and score 0.5."""
+    model = spark.sparkContext.broadcast(weights)
+
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
+        found = [np.zeros(0)]
+        for part in chunks(column):
+            row, feature, size = features(part)
+            found.append(SCALE * np.bincount(row, model.value[feature], part.rows()) / np.maximum(size, 1))
+        return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(found), -30, 30))))
+
+    return score(text.cast("string"))
+
+
 def quality_scores(docs: DataFrame, weights: np.ndarray, threshold: float = 0.7, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every row's whole text: ``id_col``, score (0 to 1), predicted (1 from ``threshold``).
 
-    Null and empty texts have no features and score 0.5. Repeated rows and null ids
-    are returned as they come; other columns are ignored.
+    Repeated rows and null ids are returned as they come; other columns are ignored.
     """
-    model = docs.sparkSession.sparkContext.broadcast(weights)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.zeros(0)]
-            for part in chunks(batch.column(1)):
-                row, feature, size = features(part)
-                found.append(SCALE * np.bincount(row, model.value[feature], part.rows()) / np.maximum(size, 1))
-            chance = 1 / (1 + np.exp(-np.clip(np.concatenate(found), -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(chance)], names=["id", "score"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    scored = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(score, f"id {kind}, score double")
-    return scored.select(F.col("id").alias(id_col), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    scored = docs.select(id_col, quality_score(docs.sparkSession, weights, F.col(text_col)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def fitted(spark: SparkSession, sf_dir: str) -> np.ndarray:

@@ -33,8 +33,8 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
 
-def suspects(texts: DataFrame, anchors: Callable[[Texts], Anchors]) -> DataFrame:
-    """Texts with windows whose anchor also occurs elsewhere: id, text, places (start, count).
+def suspects(texts: DataFrame, anchors: Callable[[Texts], Anchors], fields: tuple[str, ...] = ("start", "count")) -> DataFrame:
+    """Texts with windows whose anchor also occurs elsewhere: id, text, places (an array of ``fields``).
 
     All other windows are unique. Only names and places are shuffled to find them.
     """
@@ -50,7 +50,7 @@ def suspects(texts: DataFrame, anchors: Callable[[Texts], Anchors]) -> DataFrame
     places = texts.mapInArrow(find, "name bigint, id bigint, start int, count int")
     again = places.groupBy("name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("name")
     # The list is no longer than its text, which is one row already.
-    listed = places.join(again, "name").groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("places"))
+    listed = places.join(again, "name").groupBy("id").agg(F.collect_list(F.struct(*fields)).alias("places"))
     return saved(texts.join(listed, "id"), "repeat-suspects")
 
 

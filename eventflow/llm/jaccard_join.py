@@ -8,9 +8,10 @@ shingle; it then absorbs a difference and counts for two. For each band of
 sizes the cheapest mix of both kinds is chosen. Sets that share an entry
 are compared shingle by shingle, so the links are exact.
 
-Pairs are never listed for a whole group. First each member is compared
-with the group's smallest. Where that leaves a group in several components,
-its members are dealt into blocks, and only pairs of blocks are compared.
+Pairs are never listed. Sets that share an entry, directly or through
+others, form a family. Each set travels once to where its family is
+compared; a large family is dealt into blocks, and pairs of blocks are
+compared.
 """
 
 from __future__ import annotations
@@ -146,8 +147,8 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sets, "id bigint, size bigint, shingles array<bigint>")
 
 
-def linked(sets: list[np.ndarray], group: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that join sets of different groups, as few as tie together all that are linked."""
+def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets, as few as tie together all that are linked."""
     size = np.array([len(s) for s in sets])
     of = np.repeat(np.arange(len(sets)), size)
     value, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -163,7 +164,7 @@ def linked(sets: list[np.ndarray], group: np.ndarray, percent: int) -> list[tupl
         part[of[own], place[own] - first] = 1
         shared += part @ part.T
     a, b = np.nonzero(np.triu(100 * shared >= percent * (size[:, None] + size - shared), 1))
-    group, links = group.copy(), []
+    group, links = np.arange(len(sets)), []
     for i, j in zip(a, b):
         if group[i] != group[j]:
             links.append((int(i), int(j)))
@@ -172,19 +173,19 @@ def linked(sets: list[np.ndarray], group: np.ndarray, percent: int) -> list[tupl
 
 
 def _compared(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) among the members of each cell: rows of cell, id, component."""
+    """Links (a, b) among the members of each cell: rows of cell, id."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for members in batch.column(0):
                 flat = members.values
-                names, groups, held = flat.field("id").to_numpy(), flat.field("component").to_numpy(), flat.field("shingles")
-                links = linked([held[i].values.to_numpy() for i in range(len(held))], groups, percent)
+                names, held = flat.field("id").to_numpy(), flat.field("shingles")
+                links = linked([held[i].values.to_numpy() for i in range(len(held))], percent)
                 found += [(names[i], names[j]) for i, j in links]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    members = cells.join(sets, "id").groupBy("cell").agg(F.collect_list(F.struct("id", "component", "shingles")).alias("members"))
+    members = cells.join(sets, "id").groupBy("cell").agg(F.collect_list(F.struct("id", "shingles")).alias("members"))
     return members.select("members").mapInArrow(compare, "a bigint, b bigint")
 
 
@@ -203,35 +204,23 @@ def similar_documents(docs: DataFrame, percent: int = 90, id_col: str = "doc_id"
     first = filled.groupBy("print_a", "print_b", "size").agg(F.min("id").alias("first"))
     equal = saved(filled.join(first, ["print_a", "print_b", "size"]).select("id", "first"), "equal-sets")
 
-    listed = filled.select("id", "size", F.explode("entries").alias("entry"))
+    # Sets that share an entry, directly or through others, form a family; only its members are compared.
+    listed = filled.select("id", F.explode("entries").alias("entry"))
     groups = listed.groupBy("entry").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot != last")
-    members = listed.join(groups.drop("last"), "entry").join(equal, "id").select("entry", "pivot", F.col("first").alias("id"), "size")
-    pivots = equal.select(F.col("id").alias("pivot"), F.col("first").alias("to"))
-    members = saved(members.join(pivots, "pivot").select("entry", "id", "size", F.col("to").alias("pivot")).distinct(), "entry-members")
-
-    wanted = members.where("id != pivot").select(F.explode(F.array("id", "pivot")).alias("id")).distinct()
-    sets = saved(_sets(texts.join(wanted, "id")), "shingle-sets")
-
-    # Stars: each member against the smallest of its group, some members at a time.
-    stars = members.where("id != pivot").select("id", "pivot", "size").distinct()
-    parts = stars.groupBy("pivot").agg(F.ceil(F.sum("size") / BLOCK).alias("parts"))
-    stars = stars.join(parts, "pivot").select(F.struct("pivot", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part")).alias("cell"), "id")
-    cells = stars.unionByName(stars.select("cell", F.col("cell.pivot").alias("id")).distinct())
-    near = saved(_compared(cells.withColumn("component", F.col("id")), sets, percent), "near-links")
-    joined = saved(components(near), "near-components")
-
-    # Groups that are still in several components: every pair of blocks of their members.
-    placed = members.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    apart = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"), F.sum("size").alias("weight"))
-    apart = apart.where("low != high AND n > 2").select("entry", F.ceil(F.col("weight") / BLOCK).cast("int").alias("blocks"))
-    dealt = placed.join(apart, "entry").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    paired = dealt.withColumn("other", other).select("entry", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "component")
-    lists = paired.groupBy("entry", "low", "high").agg(F.sort_array(F.collect_set(F.struct("id", "component"))).alias("members"))
-    lists = lists.select("members").distinct().select(F.xxhash64("members").alias("cell"), F.explode("members").alias("member"))
-    more = _compared(lists.select("cell", "member.*"), sets, percent)
-
-    links = near.unionByName(more).unionByName(equal.select(F.col("id").alias("a"), F.col("first").alias("b")))
+    ties = listed.join(groups.drop("last"), "entry").select("id", "pivot").distinct()
+    ties = ties.join(equal, "id").select(F.col("first").alias("a"), F.col("pivot").alias("id")).join(equal, "id").select("a", F.col("first").alias("b"))
+    families = saved(components(ties), "shingle-families").withColumnsRenamed({"node": "id", "component": "family"})
+    sets = saved(_sets(texts.join(families, "id")), "shingle-sets")
+
+    # A family larger than a block is dealt into blocks, and every pair of blocks is compared.
+    members = sets.select("id", "size").distinct().join(families, "id")
+    blocks = members.groupBy("family").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
+    dealt = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = dealt.select(F.struct("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).alias("cell"), "id")
+    near = _compared(cells, sets, percent)
+
+    links = near.unionByName(equal.select(F.col("id").alias("a"), F.col("first").alias("b")))
     found = components(links)
     result = index.select("id", "size").join(found.withColumnRenamed("node", "id"), "id", "left")
     return result.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

@@ -137,7 +137,7 @@ def without_repeats(docs: DataFrame, width: int = 20, id_col: str = "doc_id", te
     windows = held.mapInArrow(compare, "a bigint, b bigint, id bigint, start int")
     # The first of equal windows stays. Copies collapse before the shuffle.
     firsts = windows.groupBy("a", "b").agg(F.min(F.struct("id", "start")).alias("first"))
-    stays = firsts.groupBy("first.id").agg(F.collect_list("first.start").alias("stays"))
+    stays = saved(firsts.groupBy("first.id").agg(F.collect_list("first.start").alias("stays")), "first-windows")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,17 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from eventflow.session import fresh_folder
 
 
+#: Spark's setting to delete a query's shuffle files when it ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once below ``spark.checkpoint.dir`` and return the written table.
 
     Later steps read the files, so nothing before them runs again when an
-    executor is lost. Only a local session without the setting gets a
+    executor is lost, and shuffle files go as soon as the table is complete. Only a local session without the setting gets a
     temporary folder of its own.
     """
     spark = df.sparkSession
     _local_default(spark)
     path = fresh_folder(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.unset(_CLEANUP) if before is None else spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -25,7 +25,7 @@ from eventflow.llm.words import Texts, mixed, powers
 #: Bytes in the short strings by which windows are sent to shards.
 GRAM = 32
 #: Bytes of text that a shard should hold.
-SHARD = 4 << 20
+SHARD = 2 << 20
 
 
 def _lowest(value: np.ndarray, width: int) -> np.ndarray:
@@ -111,7 +111,7 @@ def without_repeated_bytes(docs: DataFrame, width: int = 100, id_col: str = "doc
     distinct = pieces.groupBy("name", "piece").agg(F.min(F.struct("id", "start")).alias("first"))
     total = held.select(F.explode("places.count").alias("count")).agg(F.sum(F.col("count") + width)).first()[0] or 0
     shards = distinct.select("name", "first.*", "piece").repartition(-(-total // SHARD) or 1, "name").sortWithinPartitions("id", "start")
-    firsts = shards.select("id", "start", "piece").mapInArrow(lambda rows: first_windows(rows, width), "id bigint, start int, count int")
+    firsts = saved(shards.select("id", "start", "piece").mapInArrow(lambda rows: first_windows(rows, width), "id bigint, start int, count int"), "first-windows")
     stays = firsts.groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("stays"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -69,11 +69,28 @@ def window_start_ms(event_ms: Column, window_ms: int, offset_ms: int = 0) -> Col
     return event_ms - F.pmod(event_ms - F.lit(offset_ms), F.lit(window_ms))
 
 
+#: Event times beyond this many milliseconds from 1970 have no timestamp, so no window can hold them.
+LATEST_EVENT_MS = 9_000_000_000_000_000
+
+
+def has_window() -> Column:
+    return F.col("event_ms").between(-LATEST_EVENT_MS, LATEST_EVENT_MS)
+
+
+def without_window(msgs: DataFrame) -> DataFrame:
+    """Valid messages that no window can hold, with the reason; they move no clock and count in no total."""
+    return msgs.where(~has_window()).withColumn("reason", F.lit("event time out of range"))
+
+
 def prepare(msgs: DataFrame, clock: Clock) -> DataFrame:
-    """Add arrival ms, arrival tick index, window start and the clock group to valid messages."""
+    """Add arrival ms, arrival tick index, window start and the clock group to valid messages.
+
+    Messages that no window can hold are left out; see :func:`without_window`.
+    """
     group = F.col("key") if clock.per_key else F.lit("")
     return (
-        msgs.withColumn("t_ms", arrival_ms())
+        msgs.where(has_window())
+        .withColumn("t_ms", arrival_ms())
         .withColumn("tick_idx", F.floor(F.col("t_ms") / F.lit(clock.tick_ms)).cast("long"))
         .withColumn("window_start_ms", window_start_ms(F.col("event_ms"), clock.window_ms))
         .withColumn(CLOCK, group.cast("string"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions import json as J
-from eventflow.operators.watermarks import window_line, window_start_ms
+from eventflow.operators.watermarks import has_window, window_line, window_start_ms
 
 
 def arrival_window_start(size_ms: int, col: str = "arrival_ts") -> Column:
@@ -65,7 +65,8 @@ def event_window_first_total(msgs: DataFrame, size_ms: int = 5000) -> DataFrame:
     """
     first = F.min_by(F.col("text"), F.struct("arrival_ts", "source_partition", "seq"))
     agg = (
-        msgs.withColumn("window_start_ms", window_start_ms(F.col("event_ms"), size_ms))
+        msgs.where(has_window())
+        .withColumn("window_start_ms", window_start_ms(F.col("event_ms"), size_ms))
         .groupBy("key", "window_start_ms")
         .agg(F.count(F.lit(1)).alias("messages"), F.sum("count").cast("long").alias("total"), first.alias("first_text"))
     )

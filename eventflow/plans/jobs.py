@@ -388,19 +388,30 @@ def word_totals(spark: SparkSession, base: str) -> DataFrame:
     return changelog.grouped_totals(word_records(spark, base), "word", "count")
 
 
+def _arrival_hours(rows: DataFrame) -> list[int]:
+    """Hours since 1970 in UTC in which anything arrived; as numbers, no clock change can merge two of them."""
+    hour = F.floor(F.unix_seconds("arrival_ts") / 3600)
+    return [r[0] for r in rows.select(hour.alias("hour")).distinct().orderBy("hour").collect()]
+
+
+def _of_hour(rows: DataFrame, hour: int) -> DataFrame:
+    start, end = (F.timestamp_seconds(F.lit(h * 3600)) for h in (hour, hour + 1))
+    return rows.where((F.col("arrival_ts") >= start) & (F.col("arrival_ts") < end))
+
+
 def word_totals_merge(spark: SparkSession, base: str) -> DataFrame:
     """Per-word totals kept in a merged table, fed one arrival hour at a time.
 
-    Each hour's sums are merged under the batch name ``hour=<start>``; the
+    Each hour's sums are merged under the batch name ``hour=<number since 1970 in UTC>``; the
     first hour is then offered again to show that a rerun changes nothing.
     The table lives below the session's checkpoint folder.
     """
     table = fresh_folder(spark, "word-totals")
-    records = word_records(spark, base).withColumn("hour_start", monitoring.hour_start())
-    hours = [r[0] for r in records.select("hour_start").distinct().orderBy("hour_start").collect()]
+    records = word_records(spark, base)
+    hours = _arrival_hours(records)
     for h in hours + hours[:1]:
-        sums = changelog.grouped_totals(records.where(F.col("hour_start") == F.lit(h)), "word", "count")
-        sinks.merge_batch(spark, table, f"hour={h.isoformat()}", sums, sinks.WORD_TOTALS_SCHEMA, ["word"], sinks.add_word_totals)
+        sums = changelog.grouped_totals(_of_hour(records, h), "word", "count")
+        sinks.merge_batch(spark, table, f"hour={h}", sums, sinks.WORD_TOTALS_SCHEMA, ["word"], sinks.add_word_totals)
     return sinks.read_merged(spark, table, sinks.WORD_TOTALS_SCHEMA)
 
 
@@ -417,10 +428,9 @@ def window_results_merge(spark: SparkSession, base: str) -> DataFrame:
     state = fresh_folder(spark, "count-state")
     fired = fresh_folder(spark, "count-fired")
     table = fresh_folder(spark, "count-results")
-    rows = _topic(spark, base, "count_msgs").withColumn("hour_start", monitoring.hour_start())
-    hours = [r[0] for r in rows.select("hour_start").distinct().orderBy("hour_start").collect()]
-    batches = [(f"hour={h.isoformat()}", rows.where(F.col("hour_start") == F.lit(h)).drop("hour_start"), -1) for h in hours]
-    batches.append(("closing", rows.drop("hour_start").where(F.lit(False)), None))
+    rows = _topic(spark, base, "count_msgs")
+    batches = [(f"hour={h}", _of_hour(rows, h), -1) for h in _arrival_hours(rows)]
+    batches.append(("closing", rows.where(F.lit(False)), None))
     for i, (name, batch, until) in enumerate(batches):
         out = incremental.advance(spark, batch, i, state, fired, until_ms=until)
         sinks.merge_batch(spark, table, name, out, sinks.COUNT_RESULTS_SCHEMA, ["key", "window_start"], sinks.upsert_rows)

@@ -43,27 +43,9 @@ def topic_path(base_dir: str, topic: str) -> str:
     return f"{base_dir.rstrip('/')}/{topic}.parquet"
 
 
-def read_topic(spark: SparkSession, base_dir: str, topic: str, spread: bool = True) -> DataFrame:
-    """Read one topic table (parquet) with its declared envelope schema.
-
-    Parsing bodies is the costly step of every job. When the table splits
-    into fewer read tasks than the cluster runs at once (a small table, or
-    one large row group), ``spread`` deals the rows round-robin over all
-    task slots before any parsing; large inputs already have more splits
-    than slots and are read as they are.
-    """
-    body = body_column(topic)
-    df = spark.read.schema(envelope_schema(body)).parquet(topic_path(base_dir, topic))
-    if spread:
-        try:
-            slots = spark.sparkContext.defaultParallelism
-            splits = df.rdd.getNumPartitions()
-        except Exception:
-            # Sessions without RDD access (remote clients) read the input as it is.
-            return df
-        if splits < slots:
-            df = df.repartition(slots)
-    return df
+def read_topic(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
+    """Read one topic table (parquet) with its declared envelope schema."""
+    return spark.read.schema(envelope_schema(body_column(topic))).parquet(topic_path(base_dir, topic))
 
 
 def read_topic_stream(
@@ -97,14 +79,16 @@ def read_kafka_topic(
     """Subscribe to a Kafka topic and shape its rows into the envelope.
 
     Offsets are tracked by the query checkpoint, not by consumer-group
-    commits, so a restart resumes exactly where the last batch ended.
+    commits, so a restart resumes exactly where the last batch ended. If the
+    broker has deleted offsets that were not read yet, the query fails
+    instead of carrying on without them.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", "true")
     )
     if group:
         reader = reader.option("kafka.group.id", group)

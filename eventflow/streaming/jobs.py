@@ -39,12 +39,18 @@ def clock_ticks(spark: SparkSession, rows_per_second: int = 1, body: str = "raw"
     )
 
 
-def valid_stream(stream: DataFrame, topic: str, delay: str = "0 seconds", keep_text: bool = False) -> DataFrame:
+#: How far a log partition may trail the others before its messages count as copies of forgotten ones.
+TOLERATED_LAG = "10 minutes"
+
+
+def valid_stream(stream: DataFrame, topic: str, delay: str = TOLERATED_LAG, keep_text: bool = False) -> DataFrame:
     """Valid messages of a topic stream, once per message, with an arrival-time watermark.
 
-    Copies of a message are identical rows with the same arrival time, so
-    deduplicating within the watermark is exact when the stream arrives in
-    arrival order.
+    Messages are told apart by partition and offset. Their identities are kept
+    until the arrival-time watermark, which trails the newest message by
+    ``delay``, has passed them; so equal arrival times and partitions that lag
+    by less than ``delay`` lose nothing. Rows that come later still are dropped
+    and counted in the query's progress as ``numRowsDroppedByWatermark``.
     """
     watermarked = stream.withWatermark("arrival_ts", delay)
     staged = staging.stage(watermarked, topic, keep_text=keep_text)
@@ -73,9 +79,12 @@ def _start(df: DataFrame, sink: str, checkpoint: str, mode: str = "append", avai
 # ------------------------------------------------------------------ average
 
 
-def average_rows(stream: DataFrame, size: str = "2 seconds") -> DataFrame:
-    """Mean value per metric key and arrival window, emitted once when the window has passed."""
-    msgs = valid_stream(stream, "metric_msgs")
+def average_rows(stream: DataFrame, size: str = "2 seconds", delay: str = "1 minute") -> DataFrame:
+    """Mean value per metric key and arrival window, emitted once, ``delay`` after the window has passed.
+
+    The delay is what a log partition may trail the others by.
+    """
+    msgs = valid_stream(stream, "metric_msgs", delay)
     agg = msgs.groupBy(F.window("arrival_ts", size).alias("w"), "key").agg(
         F.sum("value").alias("s"), F.count(F.lit(1)).alias("n")
     )

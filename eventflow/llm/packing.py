@@ -30,7 +30,7 @@ from eventflow.llm.shared import saved, tokenizer_file
 #: Pieces that one task packs together.
 SHARD = 100_000
 #: Text pieces whose ids a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 #: Id written after each document.
 END = 0
 

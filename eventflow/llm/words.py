@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are taken together up to about this many bytes, which bounds a task's memory.
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 #: White space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
 _BASE = 0x9E3779B97F4A7C15 | 1

@@ -13,52 +13,58 @@ most a few sequences, which is a small share of a shard.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from eventflow.llm.pieces import splitter
 from eventflow.llm.shared import saved, tokenizer_file
+from eventflow.llm.token_counts import byte_symbols
 
 #: Pieces that one task packs together.
 SHARD = 100_000
-#: Text pieces whose ids a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED = 400_000
 #: Id written after each document.
 END = 0
 
-_encoders: dict[str, tuple] = {}
+#: The split of ``pieces``, in the form that tiktoken's engine runs fastest.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
-def _encoder(vocabulary: str) -> tuple:
-    """Tokenizer, splitter and remembered ids of one vocabulary in this worker process."""
-    if vocabulary not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core already
-        tokenizer = Tokenizer.from_file(vocabulary)
-        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        _encoders[vocabulary] = tokenizer, splitter(special), {}
-    return _encoders[vocabulary]
+@cache
+def encoding(vocabulary: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a tokenizer .json file, made once in each worker process.
+
+    It gives the ids that the tokenizers library gives, in a third of the time.
+    """
+    with open(vocabulary, encoding="utf-8") as f:
+        content = json.load(f)
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
+    byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+    ranks = {bytes(map(byte_of.__getitem__, token)): rank for token, rank in content["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding(os.path.basename(vocabulary), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def encoded(texts: list[str], vocabulary: str) -> Iterator[bytes]:
     """Each text's ids, then ``END``, as little-endian unsigned 32-bit numbers."""
-    tokenizer, pieces, known = _encoder(vocabulary)
-    end = np.uint32(END).astype("<u4").tobytes()
+    tokens, end = encoding(vocabulary), np.uint32(END).astype("<u4").tobytes()
+
+    def ids(text: str) -> bytes:
+        return tokens.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+
     for text in texts:
-        found = pieces(text)
-        if len(known) > REMEMBERED:
-            known.clear()
-        if new := [p for p in set(found) if p not in known]:
-            for piece, ids in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = np.array(ids.ids, "<u4").tobytes()
-        yield b"".join(map(known.__getitem__, found)) + end
+        try:
+            yield ids(text) + end
+        except ValueError:  # a million blanks in a row exceed the engine's stack; its pieces by themselves do not
+            yield b"".join(map(ids, splitter(list(tokens.special_tokens_set))(text))) + end
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, size: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -40,6 +40,17 @@ def test_packing_is_a_round_trip(spark):
     assert (placed["offset"] == end - placed["length"]).all() and end.max() <= 64
 
 
+def test_ids_of_very_long_runs():
+    vocabulary = tokenizer_file(VOCABULARY)
+    blanks = " " * 2_000_000
+    longest, shorter, tail = (len(ids) // 4 for ids in packing.encoded([blanks + "a<|endoftext|>", blanks[1:], " a<|endoftext|>"], vocabulary))
+    assert longest == shorter - 1 + tail
+    tokenizer, pick = Tokenizer.from_file(vocabulary), random.Random(3)
+    texts = ["".join(pick.choices([" ", "  ", "\n", "a", "the", "'ll", "'", "12", "é", "--", "<|endoftext|>", "\u3000"], k=20)) for _ in range(500)]
+    for text, ids in zip(texts, packing.encoded(texts, vocabulary)):
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END]
+
+
 def test_sum_of_squares_follows_its_rule():
     pick = random.Random(4)
     lengths, size, gaps = [pick.randint(1, 20) for _ in range(300)], 20, []

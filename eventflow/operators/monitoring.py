@@ -252,7 +252,7 @@ def lateness_by_key(msgs: DataFrame) -> DataFrame:
 def out_of_order_by_partition(msgs: DataFrame, block: int = 1 << 16) -> DataFrame:
     """Per partition in offset order: messages whose event time is below the highest seen before, and the worst gap."""
     d = ordered.running_max(
-        msgs,
+        msgs.where(F.col("source_partition").isNotNull()),  # always true; lets both sides of the scan share one read
         "event_ms",
         "prior_max",
         partition_by=["source_partition"],

@@ -85,7 +85,9 @@ def without_window(msgs: DataFrame) -> DataFrame:
 def prepare(msgs: DataFrame, clock: Clock) -> DataFrame:
     """Add arrival ms, arrival tick index, window start and the clock group to valid messages.
 
-    Messages that no window can hold are left out; see :func:`without_window`.
+    Messages that no window can hold are left out; see :func:`without_window`. Arrival times,
+    event times and keys are never null here. Saying so spares a second read of the topic: joins on the tick
+    would otherwise add that condition to one of their sides, and the sides no longer share a shuffle.
     """
     group = F.col("key") if clock.per_key else F.lit("")
     return (
@@ -94,6 +96,7 @@ def prepare(msgs: DataFrame, clock: Clock) -> DataFrame:
         .withColumn("tick_idx", F.floor(F.col("t_ms") / F.lit(clock.tick_ms)).cast("long"))
         .withColumn("window_start_ms", window_start_ms(F.col("event_ms"), clock.window_ms))
         .withColumn(CLOCK, group.cast("string"))
+        .where(F.col("tick_idx").isNotNull() & F.col("window_start_ms").isNotNull() & F.col(CLOCK).isNotNull())
     )
 
 
@@ -242,10 +245,11 @@ def flag_late(prepared: DataFrame, policy: str, clock: Clock, trace: DataFrame |
             inclusive=False,
         ).drop("_wm_candidate")
         end_minus_one = F.col("window_start_ms") + F.lit(clock.window_ms - 1)
-        finals = prepared.groupBy(CLOCK).agg((F.max("event_ms") - F.lit(clock.lag_ms)).alias("final_wm"))
-        return d.withColumn("late", F.coalesce(end_minus_one <= F.col("watermark_ms"), F.lit(False))).join(
-            finals, [CLOCK], "left"
-        )
+        d = d.withColumn("late", F.coalesce(end_minus_one <= F.col("watermark_ms"), F.lit(False)))
+        final = (F.max("event_ms") - F.lit(clock.lag_ms)).alias("final_wm")
+        if clock.per_key:
+            return d.join(prepared.groupBy(CLOCK).agg(final), [CLOCK], "left")
+        return d.withColumn("final_wm", prepared.agg(final).scalar())
     trace = trace if trace is not None else clock_trace(prepared, policy, clock)
     wm_in = trace.where(F.col("kind") == "in").select(
         CLOCK, "tick_idx", F.col("wm_ms").alias("watermark_ms"), "final_wm"
@@ -389,16 +393,24 @@ def bounded_lag_ticks(msgs: DataFrame, clock: Clock = Clock()) -> DataFrame:
     """
     prepared = prepare(msgs, clock)
     per_tick = prepared.groupBy("tick_idx").agg(F.count(F.lit(1)).alias("n"), F.max("event_ms").alias("max_e"))
-    bounds = per_tick.agg(F.min("tick_idx").alias("lo"), F.max("tick_idx").alias("hi"))
-    all_ticks = bounds.select(F.explode(F.sequence("lo", F.col("hi") + 1)).alias("tick_idx"))
-    # Messages of tick interval i arrive before tick i + 1.
-    shifted = per_tick.select((F.col("tick_idx") + 1).alias("tick_idx"), "n", "max_e")
-    w = ordered.Window.orderBy("tick_idx").rowsBetween(ordered.Window.unboundedPreceding, ordered.Window.currentRow)
-    joined = all_ticks.join(shifted, ["tick_idx"], "left")
-    max_before = F.greatest(F.coalesce(F.max("max_e").over(w), F.lit(0)), F.lit(0))
-    return joined.select(
-        F.timestamp_millis(F.col("tick_idx") * F.lit(clock.tick_ms)).alias("tick_ts"),
-        F.coalesce(F.sum("n").over(w), F.lit(0)).cast("long").alias("messages_before"),
+    order = ordered.Window.orderBy("tick_idx")
+    so_far = order.rowsBetween(ordered.Window.unboundedPreceding, ordered.Window.currentRow)
+    state = per_tick.select(
+        "tick_idx",
+        F.lag("tick_idx").over(order).isNull().alias("first"),
+        F.lead("tick_idx", 1).over(order).alias("next"),
+        F.sum("n").over(so_far).alias("n"),
+        F.greatest(F.max("max_e").over(so_far), F.lit(0)).alias("max_e"),
+    )
+    # Messages of tick interval i count from tick i + 1 to the tick that begins the next interval with messages.
+    # The first interval also yields the tick at its own begin, before any message.
+    begin = F.col("tick_idx") + F.when(F.col("first"), 0).otherwise(1)
+    ticks = state.withColumn("at", F.explode(F.sequence(begin, F.coalesce("next", F.col("tick_idx") + 1))))
+    before_any = F.col("at") == F.col("tick_idx")
+    max_before = F.when(before_any, 0).otherwise(F.col("max_e"))
+    return ticks.select(
+        F.timestamp_millis(F.col("at") * F.lit(clock.tick_ms)).alias("tick_ts"),
+        F.when(before_any, 0).otherwise(F.col("n")).cast("long").alias("messages_before"),
         max_before.cast("long").alias("max_event_ms"),
         (max_before - F.lit(clock.lag_ms)).cast("long").alias("watermark_ms"),
     )

@@ -10,8 +10,10 @@ are compared shingle by shingle, so the links are exact.
 
 Pairs are never listed. Sets that share an entry, directly or through
 others, form a family. Each set travels once to where its family is
-compared; a large family is dealt into blocks, and pairs of blocks are
-compared.
+compared. A large family is divided by entries: only sets that share one
+meet. Where very many share one, sets that differ only in shingles of their
+own are alike to all others, so one stands for all of them; what is left is
+dealt into blocks, and pairs of blocks are compared.
 """
 
 from __future__ import annotations
@@ -21,33 +23,33 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.components import components
 from eventflow.llm.shared import saved
 from eventflow.llm.words import Texts, chunks, mixed, sums, words
 
-#: Words in a shingle.
-SHINGLE = 3
 #: Costs by which segments are allotted: an index entry is 1, comparing two unlike sets this much.
 COMPARISON = 1000.0
 #: Shingles in the sets of one block, which bounds what a task compares at once.
 BLOCK = 200_000
+#: Sets in one block; a comparison holds a number for every pair of them.
+SETS = 1000
 _U = np.uint64
 
 
-def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash of each distinct shingle, ordered by both; a shorter text is one shingle."""
+def shingles(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of each distinct shingle of ``length`` words, ordered by both; a shorter text is one shingle."""
     found = words(texts, fold=True)
     n = len(found.row)
     begin = np.arange(n)
     size = np.bincount(found.row, minlength=texts.rows())
     ends = np.cumsum(size)
-    length = np.minimum(size, SHINGLE)[found.row]
-    full = begin + length <= ends[found.row]
+    taken = np.minimum(size, length)[found.row]
+    full = begin + taken <= ends[found.row]
     begin, row = begin[full], found.row[full]
-    value = sums(found.hash, begin, begin + length[full])
+    value = sums(found.hash, begin, begin + taken[full])
     order = np.argsort(value)
     order = order[np.argsort(row[order], kind="stable")]
     row, value = row[order], value[order]
@@ -113,13 +115,13 @@ def _lists(row: np.ndarray, value: np.ndarray, rows: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(rows + 1)).astype(np.int32)), pa.array(value.view(np.int64)))
 
 
-def _indexed(docs: DataFrame, percent: int) -> DataFrame:
+def _indexed(docs: DataFrame, percent: int, length: int) -> DataFrame:
     """Size, 128-bit fingerprint and index entries of every document's set."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch.column(1)):
-                row, value = shingles(part)
+                row, value = shingles(part, length)
                 size = np.bincount(row, minlength=part.rows())
                 prints = []
                 for seed in (4, 5):
@@ -134,13 +136,13 @@ def _indexed(docs: DataFrame, percent: int) -> DataFrame:
     return docs.mapInArrow(index, "id bigint, size bigint, print_a bigint, print_b bigint, entries array<bigint>")
 
 
-def _sets(docs: DataFrame) -> DataFrame:
+def _sets(docs: DataFrame, length: int) -> DataFrame:
     """The set of every document: id, size, shingles."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch.column(1)):
-                row, value = shingles(part)
+                row, value = shingles(part, length)
                 columns = [batch.column(0).slice(part.first, part.rows()), pa.array(np.bincount(row, minlength=part.rows())), _lists(row, value, part.rows())]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "size", "shingles"])
 
@@ -163,42 +165,76 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         part = np.zeros((len(sets), 4096), np.float32)
         part[of[own], place[own] - first] = 1
         shared += part @ part.T
-    a, b = np.nonzero(np.triu(100 * shared >= percent * (size[:, None] + size - shared), 1))
     group, links = np.arange(len(sets)), []
-    for i, j in zip(a, b):
-        if group[i] != group[j]:
-            links.append((int(i), int(j)))
-            group[group == group[j]] = group[i]
+    for i in range(len(sets)):
+        near = i + 1 + np.flatnonzero(100 * shared[i, i + 1 :] >= percent * (size[i] + size[i + 1 :] - shared[i, i + 1 :]))
+        for j in near[np.unique(group[near], return_index=True)[1]]:
+            if group[i] != group[j]:
+                links.append((i, int(j)))
+                group[group == group[j]] = group[i]
     return links
 
 
-def _compared(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) among the members of each cell: rows of cell, id."""
+def _measured(members: DataFrame) -> DataFrame:
+    """Rows of group, row, size in groups of two or more, with the number of blocks that the group needs."""
+    need = F.greatest(F.ceil(F.sum("size") / BLOCK), F.ceil(F.count(F.lit(1)) / SETS)).cast("int")
+    groups = members.groupBy("group").agg(need.alias("blocks"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    return members.join(groups.drop("times"), "group")
+
+
+def _alike(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members of large groups (group, row, size) with ``common``, their shingles that others of the group have, and ``head``.
+
+    Members with the same head have equally many shingles and the same common ones.
+    """
+    held = members.join(sets.select("row", "shingles"), "row")
+    prints = {"print_a": F.lit(0), "print_b": F.lit(1)}
+    # A shingle that occurs once has one owner; taking it out of the owner's fingerprint leaves that of the common ones.
+    once = held.select("group", "row", F.explode("shingles").alias("shingle")).groupBy("group", "shingle").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("times"))
+    own = once.where("times = 1").groupBy("group", "row").agg(F.count(F.lit(1)).alias("own"), *(F.bit_xor(F.xxhash64("shingle", salt)).alias(f"own_{k}") for k, salt in prints.items()))
+
+    def whole(salt: Column) -> Column:
+        return F.aggregate("shingles", F.lit(0).cast("bigint"), lambda total, x: total.bitwiseXOR(F.xxhash64(x, salt)))
+
+    common = held.select("group", "row", "size", *(whole(salt).alias(k) for k, salt in prints.items())).join(own, ["group", "row"], "left").select(
+        "group", "row", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"), *(F.col(k).bitwiseXOR(F.coalesce(f"own_{k}", F.lit(0))).alias(k) for k in prints)
+    )
+    common = saved(common, "common-shingles")
+    kind = ["group", "size", "common", *prints]
+    return saved(common.join(common.groupBy(kind).agg(F.min("row").alias("head")), kind).drop(*prints), "alike-sets")
+
+
+def _compared(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (group, a, b) between rows of ``sets`` that are in the same group: rows of group, row, blocks."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for members in batch.column(0):
+            for group, members in zip(batch.column(0).to_pylist(), batch.column(1)):
                 flat = members.values
-                names, held = flat.field("id").to_numpy(), flat.field("shingles")
+                names, held = flat.field("row").to_numpy(), flat.field("shingles")
                 links = linked([held[i].values.to_numpy() for i in range(len(held))], percent)
-                found += [(names[i], names[j]) for i, j in links]
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+                found += [(group, names[i], names[j]) for i, j in links]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in range(3)], names=["group", "a", "b"])
 
-    members = cells.join(sets, "id").groupBy("cell").agg(F.collect_list(F.struct("id", "shingles")).alias("members"))
-    return members.select("members").mapInArrow(compare, "a bigint, b bigint")
+    # Every pair of a group's blocks is a cell.
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = dealt.select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "row")
+    held = cells.join(sets.select("row", "shingles"), "row").groupBy("group", "low", "high").agg(F.collect_list(F.struct("row", "shingles")).alias("members"))
+    return held.select("group", "members").mapInArrow(compare, "group bigint, a bigint, b bigint")
 
 
-def similar_documents(docs: DataFrame, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def similar_documents(docs: DataFrame, percent: int = 90, length: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Components of documents linked by a Jaccard similarity of at least ``percent``: ``id_col``, n_shingles, component_id.
 
-    ``id_col`` must be an integer column. Words are parted by white space, with A-Z in lower
+    A shingle has ``length`` words. ``id_col`` must be an integer column. Words are parted by white space, with A-Z in lower
     case. Null texts and texts without words have no shingles and link with nothing. A row
     whose id is null is returned with a null component. Rows that repeat an id share a
     component. An empty table gives an empty result; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    index = saved(_indexed(texts, percent), "shingle-index")
+    index = saved(_indexed(texts, percent, length), "shingle-index")
     filled = index.where((F.col("size") > 0) & F.col("id").isNotNull())
     # Equal sets need no comparison; the smallest id of each stands for all of them.
     first = filled.groupBy("print_a", "print_b", "size").agg(F.min("id").alias("first"))
@@ -209,18 +245,30 @@ def similar_documents(docs: DataFrame, percent: int = 90, id_col: str = "doc_id"
     groups = listed.groupBy("entry").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot != last")
     ties = listed.join(groups.drop("last"), "entry").select("id", "pivot").distinct()
     ties = ties.join(equal, "id").select(F.col("first").alias("a"), F.col("pivot").alias("id")).join(equal, "id").select("a", F.col("first").alias("b"))
-    families = saved(components(ties), "shingle-families").withColumnsRenamed({"node": "id", "component": "family"})
-    sets = saved(_sets(texts.join(families, "id")), "shingle-sets")
-
-    # A family larger than a block is dealt into blocks, and every pair of blocks is compared.
-    members = sets.select("id", "size").distinct().join(families, "id")
-    blocks = members.groupBy("family").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
-    dealt = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = dealt.select(F.struct("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).alias("cell"), "id")
-    near = _compared(cells, sets, percent)
-
-    links = near.unionByName(equal.select(F.col("id").alias("a"), F.col("first").alias("b")))
+    ties = saved(ties.distinct(), "shingle-ties")
+    families = saved(components(ties), "shingle-families").select(F.col("node").alias("id"), F.col("component").alias("group"))
+    sets = _sets(texts.join(families.select("id"), "id"), length).withColumn("row", F.monotonically_increasing_id())
+    sets = saved(sets, "shingle-sets")
+    members = saved(_measured(sets.select("id", "row", "size").join(families, "id")), "family-members")
+
+    # In a family larger than a block, only sets with an entry of the same pivot meet.
+    stars = members.where("blocks > 1").select("id", "row", "size").join(ties.select(F.col("a").alias("id"), F.col("b").alias("group")), "id")
+    stars = saved(_measured(stars.select("group", "row", "size")), "entry-members")
+    alike = _alike(stars.where("blocks > 1").drop("blocks"), sets)
+    columns = ["group", "row", "blocks"]
+    compared = members.where("blocks = 1").select(columns).unionByName(stars.where("blocks = 1").select(columns))
+    compared = compared.unionByName(_measured(alike.where("row = head").select("group", "row", "size")).select(columns))
+    near = saved(_compared(compared, sets, percent), "near-sets")
+
+    # What links with a head links with all that are like it; these link with each other if they have enough in common.
+    others = near.unionByName(near.select("group", F.col("b").alias("a"), F.col("a").alias("b"))).groupBy("group", F.col("a").alias("head")).agg(F.min("b").alias("b"))
+    followers = alike.where("row != head")
+    among = followers.where(100 * F.col("common") >= percent * (2 * F.col("size") - F.col("common")))
+    rows = near.select("a", "b").unionByName(followers.join(others, ["group", "head"]).select(F.col("row").alias("a"), "b"))
+    rows = rows.unionByName(among.select(F.col("row").alias("a"), F.col("head").alias("b"))).distinct()
+    ids = sets.select("row", "id")
+    links = rows.join(ids.toDF("a", "id_a"), "a").join(ids.toDF("b", "id_b"), "b").select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    links = links.unionByName(equal.select(F.col("id").alias("a"), F.col("first").alias("b")))
     found = components(links)
     result = index.select("id", "size").join(found.withColumnRenamed("node", "id"), "id", "left")
     return result.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

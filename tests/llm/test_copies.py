@@ -58,11 +58,11 @@ def test_suffixes_in_order_also_from_disk(memory, monkeypatch):
             assert a[:n] == b[:n] and a[n : n + 1] != b[n : n + 1] or n == 6
 
 
-def similar(texts, percent):
+def similar(texts, percent, length=3):
     sets = []
     for text in texts:
         words = (text or "").translate(str.maketrans(UPPER, LOWER)).encode().split()
-        sets.append({tuple(words[k : k + 3]) for k in range(max(len(words) - 2, min(len(words), 1)))})
+        sets.append({tuple(words[k : k + length]) for k in range(max(len(words) - length + 1, min(len(words), 1)))})
     least = list(range(len(texts)))
     for _ in texts:
         before = list(least)
@@ -74,16 +74,26 @@ def similar(texts, percent):
     return {i: (len(s), least[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent, length", [(90, 3), (80, 5)])
 @pytest.mark.parametrize("block", [200_000, 60])
-def test_similar_documents(spark, block, monkeypatch):
+def test_similar_documents(spark, block, percent, length, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK", block)
     texts = []
     for g in range(25):
         words = [f"w{(g * 31 + k * k) % 97}" for k in range([1, 2, 3, 12, 20, 45][g % 6])]
         texts += [" ".join([*words[:k], "new", *words[k + 1 :]]) for k in (len(words), len(words) - 1, 0)]
     texts += [None, "", " ", texts[9], texts[9].upper()]
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.similar_documents(table(spark, texts)).collect()}
-    assert got == similar(texts, 90)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.similar_documents(table(spark, texts), percent, length).collect()}
+    assert got == similar(texts, percent, length)
+
+
+@pytest.mark.parametrize("percent", [90, 80])
+def test_many_short_texts_that_differ_in_a_number(spark, percent, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SETS", 20)
+    line = "a line of a log that ends in a number such as"
+    texts = [f"{line} {k}" for k in range(150)] + [f"{line} {k} {k % 7}" for k in range(60)] + [line]
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.similar_documents(table(spark, texts), percent).collect()}
+    assert got == similar(texts, percent)
 
 
 def test_exact_duplicates(spark):

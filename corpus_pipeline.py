@@ -38,8 +38,8 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by similar word shingles."""
-    return _with_ids(docs, similar_documents(docs).where("doc_id != component_id"), "left_anti")
+    """Keep the first document of each group linked by sharing 80 % or more of their 5-word shingles."""
+    return _with_ids(docs, similar_documents(docs, percent=80, length=5).where("doc_id != component_id"), "left_anti")
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from conftest import data_dir
+from odd_rows import table
 
 import corpus_pipeline
 
@@ -17,3 +18,10 @@ def test_stages_keep_documents_and_their_columns(spark):
         left = docs.count()
     packed = corpus_pipeline.packed(spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == left
+
+
+def test_near_copies_with_text_added_go(spark):
+    words = [f"w{k}" for k in range(100)]
+    texts = [" ".join(words), " ".join([*words, *(f"new{k}" for k in range(15))]), " ".join([*words, *(f"other{k}" for k in range(40))])]
+    left = corpus_pipeline.without_near_copies(spark, table(spark, texts), "")
+    assert {r["doc_id"] for r in left.collect()} == {0, 2}

@@ -3,11 +3,11 @@
     python -m eventflow.cli average --broker host:9092 --topic metrics --group averages \\
         --out /data/out/averages --checkpoint /data/chk/averages
 
-Jobs: ``average`` (metric topic), ``count`` (timed-count topic, idle-flush
-clock), ``totals`` (word topic, changelog), ``word-totals`` (word topic,
-upserted totals table), ``pattern`` (pattern topic). Each also writes its
-rejected messages to ``<out>-quarantine``. The query runs until stopped and
-resumes from ``--checkpoint``.
+Jobs: ``average`` (metric topic), ``count`` (timed-count topic, with the
+watermark policy named by ``--policy``), ``totals`` (word topic, changelog), ``word-totals`` (word topic,
+upserted totals table), ``pattern`` and ``pattern-timeouts`` (pattern topic). Each also writes its
+rejected messages to ``<out>-quarantine``. The job runs until stopped, ends
+with an error if either query does, and resumes from ``--checkpoint``.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 from eventflow.session import use_utc
 from eventflow.sources.topics import read_kafka_topic
-from eventflow.streaming import count_job
+from eventflow.streaming import counts, sequences
 from eventflow.streaming import jobs as streaming
 
 TOPIC_OF_JOB = {
@@ -27,6 +27,7 @@ TOPIC_OF_JOB = {
     "totals": ("word_msgs", "payload"),
     "word-totals": ("word_msgs", "payload"),
     "pattern": ("pattern_msgs", "raw"),
+    "pattern-timeouts": ("pattern_msgs", "raw"),
 }
 
 
@@ -39,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="output folder or results table")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder (shared storage)")
     parser.add_argument("--ticks-per-second", type=int, default=1, help="clock ticks that close windows on a quiet topic")
+    parser.add_argument("--policy", choices=sorted(counts.POLICIES), default="idle", help="watermark policy of the count job")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"eventflow-{args.job}").getOrCreate()
@@ -46,19 +48,21 @@ def main(argv: list[str] | None = None) -> None:
     kind, body = TOPIC_OF_JOB[args.job]
     stream = read_kafka_topic(spark, args.broker, args.topic, group=args.group, body=body)
     streaming.quarantine_stream(stream, kind, f"{args.out}-quarantine", f"{args.checkpoint}-quarantine", available_now=False)
-    if args.job in ("average", "count"):
+    if args.job in ("average", "count", "pattern-timeouts"):
         stream = stream.unionByName(streaming.clock_ticks(spark, args.ticks_per_second, body))
     if args.job == "average":
-        query = streaming.average_stream(stream, args.out, args.checkpoint, available_now=False)
+        streaming.average_stream(stream, args.out, args.checkpoint, available_now=False)
     elif args.job == "count":
-        query = count_job.count_stream(stream, f"{args.checkpoint}-state", args.out, args.checkpoint, available_now=False)
+        counts.count_stream(stream, args.out, args.checkpoint, args.policy, available_now=False)
     elif args.job == "totals":
-        query = streaming.totals_stream(stream, args.out, args.checkpoint, available_now=False)
+        streaming.totals_stream(stream, args.out, args.checkpoint, available_now=False)
     elif args.job == "word-totals":
-        query = streaming.word_totals_stream(stream, args.out, args.checkpoint, available_now=False)
+        streaming.word_totals_stream(stream, args.out, args.checkpoint, available_now=False)
+    elif args.job == "pattern":
+        sequences.pattern_stream(stream, args.out, args.checkpoint, available_now=False)
     else:
-        query = streaming.pattern_stream(stream, args.out, args.checkpoint, available_now=False)
-    query.awaitTermination()
+        sequences.pattern_timeouts_stream(stream, args.out, args.checkpoint, available_now=False)
+    spark.streams.awaitAnyTermination()
 
 
 if __name__ == "__main__":

@@ -16,7 +16,8 @@ the watermark first and close the windows that are due.
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventflow.operators import staging
+from eventflow.plans.sinks import newest_version
 from eventflow.sources.topics import ORDER
 
 
@@ -70,6 +72,18 @@ def quarantine_stream(stream: DataFrame, topic: str, sink: str, checkpoint: str,
     return _start(rejects(stream, topic), sink, checkpoint, "append", available_now)
 
 
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started here keep their state in RocksDB, which state processors need and which may exceed memory."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _start(df: DataFrame, sink: str, checkpoint: str, mode: str = "append", available_now: bool = True, fmt: str = "parquet") -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).format(fmt).option("checkpointLocation", checkpoint).option("path", sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
@@ -114,10 +128,11 @@ def event_window_sums(stream: DataFrame, size: str = "5 seconds", lag: str = "1
     staged = staging.valid(staging.stage(stream, "count_msgs")).withColumn(
         "event_ts", F.timestamp_millis(F.col("event_ms"))
     )
-    msgs = staged.withWatermark("event_ts", lag).dropDuplicatesWithinWatermark(["source_partition", "seq"])
-    agg = msgs.groupBy(F.window("event_ts", size).alias("w"), "key").agg(
-        F.sum("count").alias("total"), F.count(F.lit(1)).alias("messages")
+    # Copies fall together with their message in its window, so a straggler counts as long as that is open.
+    once = staged.withWatermark("event_ts", lag).groupBy(F.window("event_ts", size).alias("w"), "key", "source_partition", "seq").agg(
+        F.max("count").alias("count")
     )
+    agg = once.groupBy(F.window(F.window_time("w"), size).alias("w"), "key").agg(F.sum("count").alias("total"), F.count(F.lit(1)).alias("messages"))
     return agg.select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total", "messages")
 
 
@@ -163,23 +178,9 @@ def totals_stream(stream: DataFrame, sink: str, checkpoint: str, available_now:
 # ------------------------------------------------------------------ word totals table
 
 
-def _latest_version(spark: SparkSession, table: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return max(versions) if versions else None
-
-
 def read_table_version(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The newest complete version of a versioned results table, empty when there is none."""
-    v = _latest_version(spark, table)
+    v = newest_version(spark, table, [""])
     if v is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{table}/v={v}")
@@ -197,7 +198,7 @@ def upsert_word_totals(table: str):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        latest = _latest_version(spark, table)
+        latest = newest_version(spark, table, [""])
         if latest is not None and latest >= batch_id + 1:
             return
         current = read_table_version(spark, table, _TOTALS_SCHEMA)
@@ -217,79 +218,3 @@ def word_totals_stream(stream: DataFrame, table: str, checkpoint: str, available
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
-
-
-# ------------------------------------------------------------------ patterns
-
-_MATCH_SCHEMA = (
-    "start_partition int, start_seq long, middle_partition int, middle_seq long, "
-    "end_partition int, end_seq long, line string"
-)
-_PATTERN_STATE = "last string, waiting string"
-
-
-def _start_line(event_id, name, type_) -> str:
-    obj = {"eventId": int(event_id)}
-    if name is not None:
-        obj["name"] = name
-    obj["type"] = int(type_)
-    return json.dumps([obj], ensure_ascii=False, separators=(",", ":"))
-
-
-def _matcher(key, batches, state):
-    last, waiting = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else (None, [])
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(ORDER, kind="stable")
-    out = []
-    for part, seq, event_id, type_, name in zip(
-        pdf["source_partition"], pdf["seq"], pdf["event_id"], pdf["type"], pdf["name"]
-    ):
-        name = None if pd.isna(name) else name
-        if name == "a":
-            for w in waiting:
-                out.append((*w[:4], int(part), int(seq), w[4]))
-            waiting = []
-        if last is not None and last[2] == 1 and int(type_) == 1:
-            waiting.append((last[0], last[1], int(part), int(seq), _start_line(last[2], last[4], last[3])))
-        last = (int(part), int(seq), int(event_id), int(type_), name)
-    state.update((json.dumps(last), json.dumps(waiting)))
-    yield pd.DataFrame(
-        out, columns=["start_partition", "start_seq", "middle_partition", "middle_seq", "end_partition", "end_seq", "line"]
-    )
-
-
-def pattern_matches(stream: DataFrame) -> DataFrame:
-    """Global sequence matches, each emitted once its end arrives; partial matches live in state.
-
-    The pattern is global (adjacency in the stream's single order), so the
-    matcher state is one group; only valid, deduplicated events reach it.
-    """
-    events = valid_stream(stream, "pattern_msgs").withColumn("_all", F.lit(0))
-    return events.groupBy("_all").applyInPandasWithState(
-        _matcher, _MATCH_SCHEMA, _PATTERN_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def pattern_stream(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start(pattern_matches(stream), sink, checkpoint, "append", available_now)
-
-
-def _device_matcher(key, batches, state):
-    device = key[0]
-    for out in _matcher(key, batches, state):
-        yield out.assign(device=device)
-
-
-def pattern_matches_by_device(stream: DataFrame) -> DataFrame:
-    """Per-device sequence matches; each device's partial matches are its own state group.
-
-    Events without a device form one group of their own.
-    """
-    events = valid_stream(stream, "pattern_msgs")
-    return events.groupBy("device").applyInPandasWithState(
-        _device_matcher, "device string, " + _MATCH_SCHEMA, _PATTERN_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def pattern_stream_by_device(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start(pattern_matches_by_device(stream), sink, checkpoint, "append", available_now)
-

@@ -13,6 +13,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
+from tables import data_dir
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, REPO)
@@ -20,10 +21,6 @@ sys.path.insert(0, os.path.join(REPO, "tests"))
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH")) if p)
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="eventflow-tests-")

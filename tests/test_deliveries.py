@@ -6,31 +6,20 @@ All messages here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import time
 
 import pytest
+from replay import deliver
 
 from eventflow.operators import staging, watermarks
 from eventflow.plans import jobs
 from eventflow.sources.topics import envelope_schema, read_topic_stream
-from eventflow.streaming import count_job
+from eventflow.streaming import count_job, counts
 from eventflow.streaming import jobs as streaming
 
 NOON = dt.datetime(2026, 3, 9, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def deliver(spark, folder, batches, body):
-    """One file for each batch, in order."""
-    os.makedirs(folder)
-    for i, rows in enumerate(batches):
-        part = f"{folder}-{i}"
-        spark.createDataFrame(rows, envelope_schema(body)).coalesce(1).write.parquet(part)
-        name = next(f for f in os.listdir(part) if f.endswith(".parquet"))
-        os.link(f"{part}/{name}", f"{folder}/{i:03d}.parquet")
-        os.utime(f"{folder}/{i:03d}.parquet", (time.time() - 1000 + i,) * 2)
-
-
 def test_average_keeps_ties_copies_and_lagging_partitions(spark, tmp_path):
     message = lambda part, seq, at, value: (part, seq, at, f'{{"key": "k", "value": {value}}}')
     late = NOON + dt.timedelta(seconds=20)
@@ -73,6 +62,46 @@ def test_event_times_beyond_any_timestamp(spark, tmp_path):
     assert {r["seq"] for r in watermarks.without_window(msgs).collect()} == {1, 2}
 
 
-def test_unsupported_clock_is_an_error(spark):
+def test_unsupported_clocks_are_errors(spark):
     with pytest.raises(ValueError):
         count_job.advance(spark, None, 0, "", "", policy=watermarks.PER_RECORD)
+    with pytest.raises(ValueError, match="no_such_policy"):
+        counts.closed_windows(spark.readStream.format("rate").load(), "no_such_policy")
+
+
+def seconds(n: float) -> dt.timedelta:
+    return dt.timedelta(seconds=n)
+
+
+def timed(part, seq, after, event_after, count=1, key="k"):
+    """A message that arrives ``after`` noon with an event time of its own."""
+    event = int(NOON.timestamp() * 1000 + event_after * 1000)
+    return part, seq, NOON + seconds(after), f'{{"key": "{key}", "count": {count}, "timestamp": {event}}}'
+
+
+TICKS = [[(0, 900, NOON + seconds(7200), None)], [(0, 901, NOON + seconds(7300), None)]]
+
+
+@pytest.mark.parametrize(
+    "policy, job, late_job", [("idle", jobs.count_job, jobs.late_rows_idle_flush), ("per_record", jobs.count_job_punctuated, jobs.late_rows_per_record)]
+)
+def test_live_counts_with_one_message_in_each_batch(spark, tmp_path, policy, job, late_job):
+    # The second message ends the first window's time within the second in which the third arrives.
+    messages = [timed(0, 1, 0.1, 0), timed(0, 2, 0.2, 7), timed(0, 3, 0.3, 1, 100), timed(0, 4, 3, 2, 5), timed(1, 1, 3, 9, 7), timed(0, 5, 3, 9, 3, "other")]
+    spark.createDataFrame([*messages, messages[2]], envelope_schema("raw")).write.parquet(str(tmp_path / "count_msgs.parquet"))
+    want = {(r["key"], r["window_start"], r["total"]) for r in job(spark, str(tmp_path)).collect()}
+    deliver(spark, str(tmp_path / "in"), [*([m] for m in messages), [messages[2]], *TICKS], "raw")
+    stream = read_topic_stream(spark, str(tmp_path / "in"), "count_msgs", max_files_per_trigger=1, folder=True)
+    counts.count_stream(stream, str(tmp_path / "out"), str(tmp_path / "chk"), policy, groups=2).awaitTermination()
+    assert {(r["key"], r["window_start"], r["total"]) for r in counts.results(spark, str(tmp_path / "out")).collect()} == want
+    assert (policy == "idle") == any(total == 101 for _, _, total in want)
+    late = counts.late_messages(spark, str(tmp_path / "out")).collect()
+    assert sum(r["messages"] for r in late) == late_job(spark, str(tmp_path)).count()
+
+
+def test_event_windows_keep_stragglers(spark, tmp_path):
+    batches = [[timed(0, 1, 0, 0)], [timed(0, 2, 1, 4.5, 10)], [timed(0, 3, 2, 1, 100), timed(0, 2, 1, 4.5, 10)], [timed(0, 4, 3, 2, 1000)], [timed(0, 5, 9, 20)], [timed(0, 6, 10, 21)]]
+    deliver(spark, str(tmp_path / "in"), batches, "raw")
+    stream = read_topic_stream(spark, str(tmp_path / "in"), "count_msgs", max_files_per_trigger=1, folder=True)
+    streaming.event_window_sums_stream(stream, str(tmp_path / "out"), str(tmp_path / "chk")).awaitTermination()
+    assert [(r["total"], r["messages"]) for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [(1111, 4)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from tables import data_dir
 
 from eventflow.plans import jobs
 

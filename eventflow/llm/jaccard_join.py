@@ -8,6 +8,10 @@ shingle; it then absorbs a difference and counts for two. For each band of
 sizes the cheapest mix of both kinds is chosen. Sets that share an entry
 are compared shingle by shingle, so the links are exact.
 
+Most texts resemble no other, and their entries need not be shuffled at all.
+In any fixed order, two similar sets share many of their first shingles; so
+a set of whose first shingles too few occur elsewhere is left out.
+
 Pairs are never listed. Sets that share an entry, directly or through
 others, form a family. Each set travels once to where its family is
 compared. A large family is divided by entries: only sets that share one
@@ -115,10 +119,26 @@ def _lists(row: np.ndarray, value: np.ndarray, rows: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(rows + 1)).astype(np.int32)), pa.array(value.view(np.int64)))
 
 
-def _indexed(docs: DataFrame, percent: int, length: int) -> DataFrame:
-    """Size, 128-bit fingerprint and index entries of every document's set."""
+def shared_at_least(size: np.ndarray, percent: int) -> np.ndarray:
+    """How many of its first shingles a set of this size shares with any set that links to it and is no smaller."""
+    return size * (100 - percent) // 100 + 1
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def first_shingles(size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many shingles from the first on to look at, and how many of them must occur in another set.
+
+    Two linked sets have at least ``common`` shingles in common. Of the n-th smallest of these,
+    all but ``size - common + n`` shingles of either set come after it. So both sets have n common
+    ones among their first ``size - common + n``, with n as the smaller set demands.
+    """
+    common = -(-size * percent // 100)
+    return np.minimum(size - common + shared_at_least(size, percent), size), shared_at_least(common, percent)
+
+
+def _measured_sets(docs: DataFrame, percent: int, length: int) -> DataFrame:
+    """Size and 128-bit fingerprint of every document's set, its first shingles, and how many of them others must have."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch.column(1)):
                 row, value = shingles(part, length)
@@ -128,12 +148,27 @@ def _indexed(docs: DataFrame, percent: int, length: int) -> DataFrame:
                     total = np.zeros(part.rows(), _U)
                     np.add.at(total, row, mixed(value, seed))
                     prints.append(pa.array(total.view(np.int64)))
-                of, found = entries(row, value, size, percent)
+                taken, needed = first_shingles(size, percent)
+                early = np.arange(len(row)) - (np.cumsum(size) - size)[row] < taken[row]
+                columns = [batch.column(0).slice(part.first, part.rows()), pa.array(size), *prints, pa.array(needed), _lists(row[early], value[early], part.rows())]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "size", "print_a", "print_b", "needed", "early"])
+
+    return docs.mapInArrow(measure, "id bigint, size bigint, print_a bigint, print_b bigint, needed bigint, early array<bigint>")
+
+
+def _entries(docs: DataFrame, percent: int, length: int) -> DataFrame:
+    """The index entries of every document's set: id, entries."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch.column(1)):
+                row, value = shingles(part, length)
+                of, found = entries(row, value, np.bincount(row, minlength=part.rows()), percent)
                 order = np.argsort(of, kind="stable")
-                columns = [batch.column(0).slice(part.first, part.rows()), pa.array(size), *prints, _lists(of[order], found[order], part.rows())]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "size", "print_a", "print_b", "entries"])
+                columns = [batch.column(0).slice(part.first, part.rows()), _lists(of[order], found[order], part.rows())]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "entries"])
 
-    return docs.mapInArrow(index, "id bigint, size bigint, print_a bigint, print_b bigint, entries array<bigint>")
+    return docs.mapInArrow(index, "id bigint, entries array<bigint>")
 
 
 def _sets(docs: DataFrame, length: int) -> DataFrame:
@@ -234,14 +269,21 @@ def similar_documents(docs: DataFrame, percent: int = 90, length: int = 3, id_co
     component. An empty table gives an empty result; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    index = saved(_indexed(texts, percent, length), "shingle-index")
+    index = saved(_measured_sets(texts, percent, length), "shingle-index")
     filled = index.where((F.col("size") > 0) & F.col("id").isNotNull())
     # Equal sets need no comparison; the smallest id of each stands for all of them.
-    first = filled.groupBy("print_a", "print_b", "size").agg(F.min("id").alias("first"))
-    equal = saved(filled.join(first, ["print_a", "print_b", "size"]).select("id", "first"), "equal-sets")
+    kind = ["print_a", "print_b", "size"]
+    distinct = saved(filled.groupBy(kind).agg(F.min(F.struct("id", "needed", "early")).alias("first")), "distinct-sets")
+    equal = saved(filled.select("id", *kind).join(distinct.select(*kind, F.col("first.id").alias("first")), kind).select("id", "first"), "equal-sets")
+
+    # A set can only link if enough of its first shingles are among the first of another.
+    early = distinct.select("first.id", "first.needed", F.explode("first.early").alias("shingle"))
+    common = early.groupBy("shingle").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b").select("shingle")
+    alike = early.join(common, "shingle").groupBy("id").agg(F.count(F.lit(1)).alias("found"), F.min("needed").alias("needed")).where("found >= needed")
+    texts = saved(texts.join(alike.select("id"), "id"), "texts-to-compare")
 
     # Sets that share an entry, directly or through others, form a family; only its members are compared.
-    listed = filled.select("id", F.explode("entries").alias("entry"))
+    listed = _entries(texts, percent, length).select("id", F.explode("entries").alias("entry"))
     groups = listed.groupBy("entry").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot != last")
     ties = listed.join(groups.drop("last"), "entry").select("id", "pivot").distinct()
     ties = ties.join(equal, "id").select(F.col("first").alias("a"), F.col("pivot").alias("id")).join(equal, "id").select("a", F.col("first").alias("b"))

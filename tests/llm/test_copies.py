@@ -114,3 +114,17 @@ def test_empty_tables_and_null_ids(spark):
         for row in operator(odd).collect():
             ids[row["doc_id"]] += 1
         assert ids == {None: 2, 5: 3}, operator
+
+
+def test_linked_sets_share_their_first_shingles():
+    pick = np.random.default_rng(10)
+    for _ in range(3000):
+        percent = int(pick.choice([50, 80, 90]))
+        both, a, b = (int(pick.integers(1, high)) for high in (120, 12, 12))
+        order = pick.permutation(both + a + b)
+        one, other = set(order[: both + a]), set(order[:both]) | set(order[both + a :])
+        if 100 * both < percent * (both + a + b):
+            continue
+        (taken_a, needed_a), (taken_b, needed_b) = (jaccard_join.first_shingles(np.array([len(s)]), percent) for s in (one, other))
+        shared = set(sorted(one)[: taken_a[0]]) & set(sorted(other)[: taken_b[0]])
+        assert len(shared) >= max(needed_a[0], needed_b[0])

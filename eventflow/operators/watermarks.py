@@ -356,6 +356,16 @@ def _fire_lookup(clock: Clock):
     return run
 
 
+def fire_lookup(trace: DataFrame, starts: DataFrame, clock: Clock) -> DataFrame:
+    """The tick at which each distinct window start of a clock fires: clock, window_start_ms, fire_ms."""
+    ticks = trace.where(F.col("kind") == "tick").select(CLOCK, "tick_ms", "wm_ms")
+    return (
+        ticks.groupBy(CLOCK)
+        .cogroup(starts.groupBy(CLOCK))
+        .applyInPandas(_fire_lookup(clock), f"{CLOCK} string, window_start_ms long, fire_ms long")
+    )
+
+
 def fire_times(msgs: DataFrame, policy: str, clock: Clock = Clock()) -> DataFrame:
     """When each emitted (key, window) fires: the first tick whose watermark reaches the window end - 1 ms.
 
@@ -367,13 +377,7 @@ def fire_times(msgs: DataFrame, policy: str, clock: Clock = Clock()) -> DataFram
     trace = clock_trace(prepared, policy, clock)
     flagged = flag_late(prepared, policy, clock, trace)
     fired = fired_windows(flagged, clock, with_text=False)
-    ticks = trace.where(F.col("kind") == "tick").select(CLOCK, "tick_ms", "wm_ms")
-    starts = fired.select(CLOCK, "window_start_ms").distinct()
-    lookup = (
-        ticks.groupBy(CLOCK)
-        .cogroup(starts.groupBy(CLOCK))
-        .applyInPandas(_fire_lookup(clock), f"{CLOCK} string, window_start_ms long, fire_ms long")
-    )
+    lookup = fire_lookup(trace, fired.select(CLOCK, "window_start_ms").distinct(), clock)
     return (
         fired.join(lookup, [CLOCK, "window_start_ms"], "inner")
         .select(

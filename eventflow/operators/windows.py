@@ -9,7 +9,7 @@ message.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions import json as J
@@ -58,6 +58,23 @@ def rollup_partials(partials: DataFrame, size_ms: int = 60_000) -> DataFrame:
     )
 
 
+def baseline_alerts(partials: DataFrame, minutes: int = 10, times: int = 2) -> DataFrame:
+    """Minutes in which a key's mean is above ``times`` its mean over the ``minutes`` before.
+
+    ``partials`` are stored (sum, count) states of any grain up to a minute. Each message weighs
+    the same in the baseline. Means are compared as products of whole numbers, so one of exactly
+    ``times`` the baseline is no alert; nor is any without a baseline above 0.
+    """
+    by_minute = rollup_partials(partials, 60_000).withColumn("minute", F.floor(F.unix_seconds("minute_start") / 60).cast("long"))
+    before = Window.partitionBy("key").orderBy("minute").rangeBetween(-minutes, -1)
+    rows = by_minute.withColumn("baseline_sum", F.sum("sum_value").over(before)).withColumn("baseline_n", F.sum("n").over(before))
+    whole = lambda name: F.col(name).cast("decimal(19,0)")
+    above = whole("sum_value") * whole("baseline_n") > whole("baseline_sum") * (F.col("n") * times).cast("decimal(19,0)")
+    return rows.where((F.col("baseline_sum") > 0) & above).select(
+        "key", "minute_start", "n", "avg_value", "baseline_n", (F.col("baseline_sum") / F.col("baseline_n")).cast("double").alias("baseline_avg")
+    )
+
+
 def event_window_first_total(msgs: DataFrame, size_ms: int = 5000) -> DataFrame:
     """Per key and event-time window, over all messages: count, total and the first message with the total.
 

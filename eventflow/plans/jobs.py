@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions import json as J
-from eventflow.operators import changelog, monitoring, patterns, staging, watermarks, windows
+from eventflow.operators import changelog, monitoring, patterns, policies, staging, watermarks, windows
 from eventflow.operators.watermarks import Clock
-from eventflow.plans import sinks
+from eventflow.plans import loads, sinks
 from eventflow.session import fresh_folder, use_utc
 from eventflow.sources.topics import ALL_TOPICS, ENVELOPE, as_text, body_bytes, once_per_message, read_topic
 
@@ -34,6 +34,13 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table that several steps read below the session's checkpoint folder, and return it."""
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ------------------------------------------------------------------ staging
 
 
@@ -100,6 +107,20 @@ def producer_retry_pairs(spark: SparkSession, base: str) -> DataFrame:
     return monitoring.producer_retry_pairs(read_topic_text(spark, base), within_seconds=3)
 
 
+def stage_topics_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Load all topics into hourly tables, and account for every row by what the tables then hold.
+
+    The first hour is loaded once more at the end, which changes nothing.
+    """
+    root = fresh_folder(spark, "topics")
+    for topic in ALL_TOPICS:
+        rows = _topic(spark, base, topic)
+        loads.load_topic(rows, topic, root)
+        first = rows.select(F.min(loads.arrival_hour())).scalar()
+        loads.load_topic(rows.where(loads.arrival_hour() == first), topic, root)
+    return loads.load_report(spark, root)
+
+
 # ------------------------------------------------------------------ inputs of the jobs
 
 
@@ -144,6 +165,12 @@ def rollup_average_partials(spark: SparkSession, base: str) -> DataFrame:
     return windows.rollup_partials(average_partials(spark, base), size_ms=60_000)
 
 
+def metric_baseline_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Minutes in which a metric key's mean is more than twice its mean over the ten minutes before."""
+    partials = _written(average_partials(spark, base), "average-partials")
+    return windows.baseline_alerts(partials, minutes=10, times=2)
+
+
 # ------------------------------------------------------------------ count jobs
 
 
@@ -246,6 +273,56 @@ def late_share_by_hour(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+#: Watermark lags worth comparing, from none to an hour.
+LAGS_MS = (0, 1_000, 2_000, 5_000, 10_000, 30_000, 60_000, 300_000, 600_000, 1_800_000, 3_600_000)
+
+
+def lag_loss_curve(spark: SparkSession, base: str) -> DataFrame:
+    """How many timed-count messages the bounded-lag count job would lose with each lag."""
+    return policies.lag_losses(count_messages(spark, base), LAGS_MS, COUNT_WINDOW)
+
+
+def compare_watermark_policies(spark: SparkSession, base: str) -> DataFrame:
+    """One row per watermark policy: what it loses, what it leaves open, and how long its results take."""
+    msgs = _written(count_messages(spark, base), "count-messages")
+    compared = {
+        "idle": (watermarks.IDLE, COUNT_WINDOW),
+        "key_clock": (watermarks.IDLE, COUNT_WINDOW_PER_KEY),
+        "stalled": (watermarks.STALLED, COUNT_WINDOW),
+        "bounded_lag": (watermarks.BOUNDED, COUNT_WINDOW),
+        "per_record": (watermarks.PER_RECORD, COUNT_WINDOW),
+    }
+    return _union([policies.policy_report(msgs, policy, clock).select(F.lit(name).alias("policy"), "*") for name, (policy, clock) in compared.items()])
+
+
+def correct_window_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Add the messages that the live count job dropped as late to the totals it published; returns the corrections.
+
+    Both go into one table of totals below the session's checkpoint folder: what was published
+    first, then the late sums. Each is merged once under a name of its own; the corrections are
+    offered again to show that a rerun changes nothing.
+    """
+    sums = _written(policies.window_sums(count_messages(spark, base), watermarks.IDLE, COUNT_WINDOW), "window-sums")
+    published = F.when(F.col("fired") & (F.col("messages") > 0), F.col("total"))
+    table = fresh_folder(spark, "corrected-totals")
+    late = sums.where("late > 0")
+    merges = {"published": sums.where(published.isNotNull()), "late": late.withColumn("total", F.col("late_total"))}
+    for name in ("published", "late", "late"):
+        updates = merges[name].select("key", "window_start_ms", "total")
+        sinks.merge_batch(spark, table, name, updates, sinks.WINDOW_TOTALS_SCHEMA, ["key", "window_start_ms"], sinks.add_corrections)
+    corrected = sinks.read_merged(spark, table, sinks.WINDOW_TOTALS_SCHEMA).withColumnRenamed("total", "corrected_total")
+    listed = late.select("key", "window_start_ms", published.alias("published_total"), F.col("late").alias("late_messages"), "late_total")
+    return listed.join(corrected, ["key", "window_start_ms"])
+
+
+def result_text_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The results of the average, count and pattern jobs, written as text and read back line by line."""
+    root = fresh_folder(spark, "result-lines")
+    for name, job in (("average", average_job), ("count", count_job), ("pattern", pattern_job)):
+        sinks.write_lines(job(spark, base), f"{root}/job={name}")
+    return spark.read.schema("value string, job string").text(root).select("job", F.col("value").alias("line"))
+
+
 def event_window_first_total(spark: SparkSession, base: str) -> DataFrame:
     """Per key and 5-second event window, with nothing late: count, total and the first message."""
     return windows.event_window_first_total(count_messages(spark, base, keep_text=True), size_ms=5000)

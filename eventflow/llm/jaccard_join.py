@@ -121,7 +121,7 @@ def _lists(row: np.ndarray, value: np.ndarray, rows: int) -> pa.Array:
 
 def shared_at_least(size: np.ndarray, percent: int) -> np.ndarray:
     """How many of its first shingles a set of this size shares with any set that links to it and is no smaller."""
-    return size * (100 - percent) // 100 + 1
+    return size * (100 - percent) // 200 + 1
 
 
 def first_shingles(size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +136,7 @@ def first_shingles(size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _measured_sets(docs: DataFrame, percent: int, length: int) -> DataFrame:
-    """Size and 128-bit fingerprint of every document's set, its first shingles, and how many of them others must have."""
+    """Size and 128-bit fingerprint of every document's set, and how many of its first shingles others must have."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,12 +148,25 @@ def _measured_sets(docs: DataFrame, percent: int, length: int) -> DataFrame:
                     total = np.zeros(part.rows(), _U)
                     np.add.at(total, row, mixed(value, seed))
                     prints.append(pa.array(total.view(np.int64)))
-                taken, needed = first_shingles(size, percent)
-                early = np.arange(len(row)) - (np.cumsum(size) - size)[row] < taken[row]
-                columns = [batch.column(0).slice(part.first, part.rows()), pa.array(size), *prints, pa.array(needed), _lists(row[early], value[early], part.rows())]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "size", "print_a", "print_b", "needed", "early"])
+                columns = [batch.column(0).slice(part.first, part.rows()), pa.array(size), *prints, pa.array(first_shingles(size, percent)[1])]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "size", "print_a", "print_b", "needed"])
 
-    return docs.mapInArrow(measure, "id bigint, size bigint, print_a bigint, print_b bigint, needed bigint, early array<bigint>")
+    return docs.mapInArrow(measure, "id bigint, size bigint, print_a bigint, print_b bigint, needed bigint")
+
+
+def _first_shingles(docs: DataFrame, percent: int, length: int) -> DataFrame:
+    """The first shingles of every document's set: id, shingle."""
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for part in chunks(batch.column(1)):
+                row, value = shingles(part, length)
+                size = np.bincount(row, minlength=part.rows())
+                early = np.arange(len(row)) - (np.cumsum(size) - size)[row] < first_shingles(size, percent)[0][row]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[part.first + row[early]]), pa.array(value[early].view(np.int64))], names=["id", "shingle"])
+
+    return docs.mapInArrow(first, "id bigint, shingle bigint")
 
 
 def _entries(docs: DataFrame, percent: int, length: int) -> DataFrame:
@@ -273,14 +286,18 @@ def similar_documents(docs: DataFrame, percent: int = 90, length: int = 3, id_co
     filled = index.where((F.col("size") > 0) & F.col("id").isNotNull())
     # Equal sets need no comparison; the smallest id of each stands for all of them.
     kind = ["print_a", "print_b", "size"]
-    distinct = saved(filled.groupBy(kind).agg(F.min(F.struct("id", "needed", "early")).alias("first")), "distinct-sets")
-    equal = saved(filled.select("id", *kind).join(distinct.select(*kind, F.col("first.id").alias("first")), kind).select("id", "first"), "equal-sets")
+    equal = saved(filled.join(filled.groupBy(kind).agg(F.min("id").alias("first")), kind).select("id", "first"), "equal-sets")
+    heads = equal.select(F.col("first").alias("id")).distinct()
+    copies = saved(equal.select("id").distinct().join(heads, "id", "left_anti"), "further-copies")
 
     # A set can only link if enough of its first shingles are among the first of another.
-    early = distinct.select("first.id", "first.needed", F.explode("first.early").alias("shingle"))
-    common = early.groupBy("shingle").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b").select("shingle")
-    alike = early.join(common, "shingle").groupBy("id").agg(F.count(F.lit(1)).alias("found"), F.min("needed").alias("needed")).where("found >= needed")
-    texts = saved(texts.join(alike.select("id"), "id"), "texts-to-compare")
+    texts = texts.where("id IS NOT NULL").join(copies, "id", "left_anti")
+    early = _first_shingles(texts, percent, length)
+    common = early.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("shingle")
+    found = early.join(common, "shingle").groupBy("id").agg(F.count(F.lit(1)).alias("found"))
+    needed = filled.groupBy("id").agg(F.min("needed").alias("needed"))
+    alike = saved(found.join(needed, "id").where("found >= needed").select("id"), "sets-to-compare")
+    texts = saved(texts.join(alike, "id"), "texts-to-compare")
 
     # Sets that share an entry, directly or through others, form a family; only its members are compared.
     listed = _entries(texts, percent, length).select("id", F.explode("entries").alias("entry"))

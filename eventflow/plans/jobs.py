@@ -10,12 +10,13 @@ Sinks (folders, result tables, checkpoints) are written by the functions in
 from __future__ import annotations
 
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions import json as J
-from eventflow.operators import changelog, monitoring, patterns, policies, staging, watermarks, windows
+from eventflow.operators import changelog, monitoring, patterns, policies, rules, staging, watermarks, windows
 from eventflow.operators.watermarks import Clock
 from eventflow.plans import loads, sinks
 from eventflow.session import fresh_folder, use_utc
@@ -56,7 +57,8 @@ def extract_metric_fields(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_pattern_events(spark: SparkSession, base: str) -> DataFrame:
     """Pattern events bound to (event_id, type, name) with typed defaults, plus device."""
-    return staging.typed_table(_topic(spark, base, "pattern_msgs"), "pattern_msgs")
+    events = staging.typed_table(_topic(spark, base, "pattern_msgs"), "pattern_msgs")
+    return events.select(*ENVELOPE, "event_id", "type", "name", "device")
 
 
 def ingest_word_records(spark: SparkSession, base: str) -> DataFrame:
@@ -161,8 +163,8 @@ def average_partials(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rollup_average_partials(spark: SparkSession, base: str) -> DataFrame:
-    """2-second average partials rolled up to exact 1-minute means."""
-    return windows.rollup_partials(average_partials(spark, base), size_ms=60_000)
+    """2-second average partials, stored once and rolled up to exact 1-minute means."""
+    return windows.rollup_partials(_written(average_partials(spark, base), "average-partials"), size_ms=60_000)
 
 
 def metric_baseline_alerts(spark: SparkSession, base: str) -> DataFrame:
@@ -436,6 +438,17 @@ def pattern_job_by_device(spark: SparkSession, base: str) -> DataFrame:
     return patterns.match(pattern_events(spark, base), partition_by=["device"]).drop("arrival_ts")
 
 
+#: Sequences that raise an alert on a device.
+DEVICE_ALERTS = Path(__file__).with_name("device_alerts.json")
+
+
+def pattern_rules_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every sequence of a device's events that one of the alert rules describes."""
+    events = _written(pattern_events(spark, base), "pattern-events")
+    found = rules.matches(events, rules.parse_rules(DEVICE_ALERTS.read_text(encoding="utf-8")))
+    return _written(found, "pattern-alerts")
+
+
 def pattern_open_starts(spark: SparkSession, base: str) -> DataFrame:
     return patterns.open_starts(pattern_events(spark, base))
 

@@ -75,13 +75,16 @@ def read_kafka_topic(
     group: str | None = None,
     starting_offsets: str = "earliest",
     body: str = "raw",
+    most_per_batch: int = 10_000_000,
 ) -> DataFrame:
     """Subscribe to a Kafka topic and shape its rows into the envelope.
 
     Offsets are tracked by the query checkpoint, not by consumer-group
     commits, so a restart resumes exactly where the last batch ended. If the
     broker has deleted offsets that were not read yet, the query fails
-    instead of carrying on without them.
+    instead of carrying on without them. A batch takes at most
+    ``most_per_batch`` messages, also when a backlog waits. Text is repaired
+    where it is not UTF-8.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -89,11 +92,12 @@ def read_kafka_topic(
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", "true")
+        .option("maxOffsetsPerTrigger", most_per_batch)
     )
     if group:
         reader = reader.option("kafka.group.id", group)
     df = reader.load()
-    value = F.col("value") if body == "payload" else F.col("value").cast("string")
+    value = F.col("value") if body == "payload" else decoded_text(F.col("value"))
     return df.select(
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("seq"),

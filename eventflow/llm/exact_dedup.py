@@ -1,11 +1,12 @@
 """Groups of identical texts, found through an extendible-hash index on shared files.
 
-Every text gets a 64-bit key. The index holds one entry for each distinct
-text. A directory addresses its buckets by the leading bits of the key; a
-bucket with more than ``capacity`` entries is split by one more bit, again
-and again, while its neighbours keep their depth. Bucket files are dealt to
-tasks by key range. Texts that share a key are chained in their bucket and
-told apart by comparing the texts themselves, never by the key alone.
+Every text gets a 64-bit key. A directory addresses buckets by the leading
+bits of the key; a bucket with more than ``capacity`` keys is split by one
+more bit, again and again, while its neighbours keep their depth. Texts are
+then placed in their buckets and compared there: those that share a key are
+chained and told apart by the texts themselves, never by the key alone. The
+index holds one entry for each distinct text, in files by key range, and
+documents find their group through the same directory.
 
 Copies collapse before they are shuffled, so a text that makes up a third
 of the table costs one row for each task that reads it.
@@ -35,15 +36,15 @@ def _leading_bits(key: Column, bits: int | Column) -> Column:
     return F.when(bits == 0, F.lit(0).cast("long")).otherwise(F.call_function("shiftrightunsigned", key, F.lit(64) - bits))
 
 
-def directory(entries: DataFrame, capacity: int) -> DataFrame:
-    """Buckets of an extendible-hash index over the ``key`` column: cell, depth, bucket.
+def directory(keys: DataFrame, capacity: int) -> DataFrame:
+    """Buckets of an extendible-hash index over distinct ``key`` values: cell, cell_bits, depth, bucket.
 
     A cell is a key's leading ``cell_bits`` bits, three more than a balanced
     index would need. Each cell belongs to the shallowest bucket that holds at
-    most ``capacity`` entries, or to a bucket of full depth that chains the rest.
+    most ``capacity`` keys, or to a bucket of full depth that chains the rest.
     """
-    cell_bits = max(0, math.ceil(math.log2(max(1, entries.count()) / capacity))) + 3
-    cells = entries.groupBy(_leading_bits(F.col("key"), cell_bits).alias("cell")).count()
+    cell_bits = max(0, math.ceil(math.log2(max(1, keys.count()) / capacity))) + 3
+    cells = keys.groupBy(_leading_bits(F.col("key"), cell_bits).alias("cell")).count()
     doubled = cells.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(cell_bits)))).withColumn(
         "bucket", F.call_function("shiftright", F.col("cell"), F.lit(cell_bits) - F.col("depth"))
     )
@@ -60,23 +61,30 @@ def directory(entries: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 1_000_000) -> DataFrame:
-    """One entry per distinct folded text: bucket, depth, key, text_sha256, keep_id, group_size.
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    text = docs.select(F.col(id_col).alias("id"), folded(F.col(text_col)).alias("folded"))
+    return text.withColumn("key", F.xxhash64("folded"))
+
+
+def _in_buckets(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """``rows`` with the depth and bucket to which the directory sends their key."""
+    bits = buckets.select(F.max("cell_bits")).first()[0] or 0
+    return rows.withColumn("cell", _leading_bits(F.col("key"), bits)).join(buckets.drop("cell_bits"), "cell").drop("cell")
+
+
+def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
+    """The directory, and one entry per distinct folded text: depth, bucket, key, text_sha256, keep_id, group_size.
 
     ``keep_id`` is the largest id of the group.
     """
-    text = docs.select(F.col(id_col).alias("id"), folded(F.col(text_col)).alias("folded"))
-    # The text is part of the grouping key: equal hashes of different texts stay apart.
-    entries = saved(
-        text.groupBy(F.xxhash64("folded").alias("key"), "folded")
-        .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("key", F.sha2("folded", 256).alias("text_sha256"), "keep_id", "group_size"),
-        "exact-entries",
-    )
-    buckets = directory(entries, capacity)
-    bits = buckets.select(F.max("cell_bits")).first()[0] or 0
-    placed = entries.withColumn("cell", _leading_bits(F.col("key"), bits)).join(buckets.drop("cell_bits"), "cell").drop("cell")
-    return saved(placed.repartitionByRange("depth", "bucket", "key").sortWithinPartitions("depth", "bucket", "key"), "exact-index")
+    rows = _keyed(docs, id_col, text_col)
+    keys = saved(rows.select("key").distinct(), "exact-keys")
+    buckets = saved(directory(keys, capacity), "exact-directory")
+    # Within a bucket the text itself is compared: equal keys of different texts stay apart.
+    entries = _in_buckets(rows, buckets).groupBy("depth", "bucket", "key", "folded").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    entries = saved(entries.select("depth", "bucket", "key", F.sha2("folded", 256).alias("text_sha256"), "keep_id", "group_size"), "exact-entries")
+    order = ["depth", "bucket", "key"]
+    return buckets, saved(entries.repartitionByRange(*order).sortWithinPartitions(*order), "exact-index")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 1_000_000) -> DataFrame:
@@ -88,12 +96,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     its text, all are marked kept. An empty table gives an empty result. Other
     columns of ``docs`` are ignored.
     """
-    index = build_index(docs, id_col, text_col, capacity).select("key", "text_sha256", "keep_id", "group_size")
-    text = docs.select(F.col(id_col), folded(F.col(text_col)).alias("folded_text_"))
-    keyed = text.select(F.col(id_col), F.xxhash64("folded_text_").alias("key"), F.sha2("folded_text_", 256).alias("text_sha256"))
-    return keyed.join(index, ["key", "text_sha256"]).select(
-        F.col(id_col), "keep_id", "group_size", F.col(id_col).eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
-    )
+    buckets, index = build_index(docs, id_col, text_col, capacity)
+    rows = _keyed(docs, id_col, text_col).select("id", "key", F.sha2("folded", 256).alias("text_sha256"))
+    found = _in_buckets(rows, buckets).join(index, ["depth", "bucket", "key", "text_sha256"])
+    return found.select(F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ gaps, of the squared number of open sequences with that gap becomes
 smallest. That keeps many different gaps open, so that later pieces find
 one that they fill exactly. Pieces are placed from the longest to the
 shortest. The rule needs only the count of open sequences for each gap, so
-its state is as small as one sequence, whatever the number of pieces.
+its state is as small as one sequence, whatever the number of pieces. At the
+end the sequences that it left unfilled are emptied, and their pieces go
+where they fit best.
 
 Shards of about ``SHARD`` pieces are packed independently. Each wastes at
 most a few sequences, which is a small share of a shard.
@@ -114,13 +116,63 @@ def sum_of_squares(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarr
     return sequence, offset
 
 
+def best_fit(lengths: np.ndarray, size: int) -> np.ndarray:
+    """Sequence number for pieces in the given order, each placed in the smallest gap that holds it."""
+    count = np.zeros(size + 1, np.int64)
+    open_at: list[list[int]] = [[] for _ in range(size + 1)]
+    sequence, opened = np.empty(len(lengths), np.int64), 0
+    for i, length in enumerate(lengths.tolist()):
+        gap = length + int((count[length:] > 0).argmax())
+        if count[gap]:
+            place = open_at[gap].pop()
+            count[gap] -= 1
+        else:
+            gap, place, opened = size, opened, opened + 1
+        sequence[i] = place
+        if gap > length:
+            open_at[gap - length].append(place)
+            count[gap - length] += 1
+    return sequence
+
+
+def packed_tightly(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence number and offset for pieces, longest first: the sum-of-squares rule, then best fit for what it left unfilled.
+
+    If that takes more sequences than the tokens need, ever more of the full sequences with the
+    most pieces are emptied too, so the result is never worse than best fit alone.
+    """
+    sequence, _ = sum_of_squares(lengths, size)
+    pieces, least = np.bincount(sequence), -(-int(lengths.sum()) // size)
+    full = np.bincount(sequence, lengths) == size
+    order = np.argsort(np.where(full, -pieces, -len(lengths) - 1), kind="stable")  # unfilled ones first
+    first = sequence
+    for part in (0, 1 / 8, 1 / 2, 1):
+        if sequence.max(initial=-1) + 1 <= least:
+            break
+        emptied = np.zeros(len(pieces), bool)
+        emptied[order[: np.count_nonzero(~full) + int(part * np.count_nonzero(full))]] = True
+        again = emptied[first]
+        moved = np.empty_like(first)
+        moved[~again] = np.unique(first[~again], return_inverse=True)[1]
+        moved[again] = np.count_nonzero(~emptied) + best_fit(lengths[again], size)
+        if moved.max() < sequence.max():
+            sequence = moved
+    by_sequence = np.argsort(sequence, kind="stable")
+    placed = lengths[by_sequence]
+    before = np.cumsum(placed) - placed
+    begins = np.flatnonzero(np.diff(sequence[by_sequence], prepend=-1))
+    offset = np.empty(len(lengths), np.int64)
+    offset[by_sequence] = before - np.repeat(before[begins], np.diff([*begins, len(lengths)]))
+    return sequence, offset
+
+
 def pack(docs: DataFrame, vocabulary: str, size: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Place every token of ``docs`` in sequences of at most ``size`` tokens.
 
     Returns one row per piece: ``id_col``, piece, start, length, ids_crc32 (of the piece's
     little-endian unsigned 32-bit ids), sequence_id, offset. ``vocabulary`` is a tokenizer
     .json file readable on every executor. Null and empty texts are one END token. Rows that
-    repeat an id are packed as documents of their own; an empty table gives an empty result;
+    repeat an id, or have none, are packed as documents of their own; an empty table gives an empty result;
     other columns are ignored.
     """
     pieces = saved(token_pieces(docs, vocabulary, size, id_col, text_col), "token-pieces")
@@ -128,14 +180,15 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 2048, id_col: str = "doc_
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "id", "piece"], ascending=[False, True, True], ignore_index=True)
-        within, rows["offset"] = sum_of_squares(rows["length"].to_numpy(), size)
+        within, rows["offset"] = packed_tightly(rows["length"].to_numpy(), size)
         rows["sequence_id"] = within * shards + rows["shard"]
         return rows.drop(columns="shard")
 
     kind = docs.schema[id_col].dataType.simpleString()
-    fields = f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
+    fields = f"id string, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
     short = pieces.where(F.col("length") < size).withColumn("shard", F.pmod(F.xxhash64("id", "ids_crc32"), F.lit(shards)))
-    placed = short.groupBy("shard").applyInPandas(place, fields)
+    # Ids travel as text: beside a null one, pandas would round large numbers.
+    placed = short.withColumn("id", F.col("id").cast("string")).groupBy("shard").applyInPandas(place, fields).withColumn("id", F.col("id").cast(kind))
     # Full pieces are sequences by themselves; their numbers are negative, apart from those of the shards.
     full = pieces.where(F.col("length") == size).withColumns({"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
     return placed.unionByName(full).withColumnRenamed("id", id_col)

@@ -6,7 +6,7 @@ import random
 import zlib
 
 import numpy as np
-from odd_rows import table
+from odd_rows import frame, table
 from tokenizers import Tokenizer
 
 from eventflow.llm import decontamination, languages, packing, quality, token_counts, toxicity
@@ -66,6 +66,25 @@ def test_sum_of_squares_follows_its_rule():
         assert squares(gaps) == min(options)
 
 
+def test_packing_wastes_no_sequence():
+    pick = np.random.default_rng(11)
+    for size in (20, 100):
+        for _ in range(30):
+            lengths = np.sort(pick.integers(1, size, pick.integers(1, 400)))[::-1]
+            sequence, offset = packing.packed_tightly(lengths, size)
+            assert sequence.max() <= packing.best_fit(lengths, size).max()
+            assert set(sequence) == set(range(sequence.max() + 1)) and np.bincount(sequence, lengths).max() <= size
+            spans = sorted(zip(sequence, offset, offset + lengths))
+            assert all(b[1] == (a[2] if a[0] == b[0] else 0) for a, b in zip([(-1, 0, 0), *spans], spans))
+
+
+def test_packing_keeps_large_ids_beside_null_ones(spark):
+    docs = frame(spark, [(2**60 + 1, "a"), (None, "b"), (None, None), (2**60 + 1, "c")])
+    rows = packing.pack(docs, tokenizer_file(VOCABULARY), size=64).collect()
+    assert sorted(str(r["doc_id"]) for r in rows) == [str(2**60 + 1)] * 2 + ["None"] * 2
+    assert packing.pack(docs.limit(0), tokenizer_file(VOCABULARY)).count() == 0
+
+
 def test_leaks_in_any_order(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "too short"), (4, "x y z u v w q r s t")], "item_id bigint, text string")

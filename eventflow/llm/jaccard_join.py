@@ -39,7 +39,9 @@ COMPARISON = 1000.0
 #: Shingles in the sets of one block, which bounds what a task compares at once.
 BLOCK = 200_000
 #: Sets in one block; a comparison holds a number for every pair of them.
-SETS = 1000
+SETS = 500
+#: Shingles for which a comparison marks at once which sets have them.
+COLUMNS = 512
 _U = np.uint64
 
 
@@ -208,9 +210,9 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     order = np.argsort(place, kind="stable")
     of, place = of[order], place[order]
     shared = np.zeros((len(sets), len(sets)), np.float32)
-    for first in range(0, int(place[-1]) + 1 if len(place) else 0, 4096):
-        own = slice(*np.searchsorted(place, [first, first + 4096]))
-        part = np.zeros((len(sets), 4096), np.float32)
+    for first in range(0, int(place[-1]) + 1 if len(place) else 0, COLUMNS):
+        own = slice(*np.searchsorted(place, [first, first + COLUMNS]))
+        part = np.zeros((len(sets), COLUMNS), np.float32)
         part[of[own], place[own] - first] = 1
         shared += part @ part.T
     group, links = np.arange(len(sets)), []

@@ -126,7 +126,8 @@ def document_mixtures(docs: DataFrame, names: list[str], model: np.ndarray, id_c
     ``languages`` maps each language found to its share of the words, lang_pred has the
     largest share and score is that share. A text that is null or has no letter gives
     ``und``, 0 and no languages, as does a model without languages. Repeated rows and null
-    ids are returned as they come; other columns are ignored.
+    ids are returned as they come; an empty table gives an empty result; other columns are
+    ignored. Of languages with equal shares, the first by name is predicted.
     """
     known = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -154,7 +155,12 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Languages of all documents, learned from known ones outside one fold of four (``held_out``)."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     known = docs.where((remainder("doc_id", 4) != 2) & F.col("lang").isNotNull())
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
-    chosen = known.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= EXAMPLES).select("doc_id")
+    # A hash of the id chooses. Only ids with about twice as many of the lowest hashes as needed are ranked.
+    order = F.xxhash64("doc_id")
+    share = (order.cast("double") + 2.0**63) / 2.0**64
+    few = known.groupBy("lang").agg((2 * EXAMPLES / F.count(F.lit(1))).alias("share"))
+    near = known.select("doc_id", "lang").join(few, "lang").where(share <= F.col("share"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(order))
+    chosen = near.withColumn("rank", rank).where(F.col("rank") <= EXAMPLES).select("doc_id")
     names, model = learn(known.join(F.broadcast(chosen), "doc_id", "left_semi"))
     return document_mixtures(docs, names, model).select("doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score", "languages")

@@ -106,7 +106,8 @@ def quality_score(spark: SparkSession, weights: np.ndarray, text: Column) -> Col
 def quality_scores(docs: DataFrame, weights: np.ndarray, threshold: float = 0.7, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every row's whole text: ``id_col``, score (0 to 1), predicted (1 from ``threshold``).
 
-    Repeated rows and null ids are returned as they come; other columns are ignored.
+    Repeated rows and null ids are returned as they come, an empty table gives an
+    empty result; other columns are ignored.
     """
     scored = docs.select(id_col, quality_score(docs.sparkSession, weights, F.col(text_col)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

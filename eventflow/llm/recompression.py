@@ -142,28 +142,31 @@ def without_repeats(docs: DataFrame, width: int = 20, id_col: str = "doc_id", te
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for key, text, places, stay in zip(*batch.columns):
+            for key, text, places, stay, whole in zip(*batch.columns):
                 word = text.as_py().encode().split()
                 gone = expanded(places.values, max(len(word) - width + 1, 0))
                 if stay.is_valid:
                     gone = np.setdiff1d(gone, stay.values.to_numpy(), assume_unique=True)
                 removed = covered(gone, width, len(word))
                 kept = [w for w, out in zip(word, removed.tolist()) if not out]
-                rows.append((key.as_py(), len(word), int(removed.sum()), b" ".join(kept).decode(), _kept_text(kept)))
+                rows.append((key.as_py(), whole.as_py(), int(removed.sum()), b" ".join(kept).decode(), _kept_text(kept)))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 5, kinds)], names=["id", "n_words", "n_removed", "kept_text", "kept_sha256"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 5, kinds)], names=["id", "print", "n_removed", "kept_text", "kept_sha256"])
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [text.encode().split() for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(w) for w in found], pa.int64()), pa.array([_kept_text(w) for w in found], pa.string())], names=["id", "all_words", "all_sha256"])
-
-    changed = held.join(stays, "id", "left").mapInArrow(cut, "id bigint, n_words bigint, n_removed bigint, kept_text string, kept_sha256 string").where("n_removed > 0")
-    changed = saved(changed, "repeats-removed").dropDuplicates(["id", "n_words", "kept_sha256"])
-    everything = texts.mapInArrow(whole, "id bigint, all_words bigint, all_sha256 string")
-    return everything.join(changed, (everything["id"] == changed["id"]) & (F.col("all_words") == F.col("n_words")), "left").select(
-        F.when(everything["id"] != NO_ID, everything["id"]).alias(id_col),
-        F.col("all_words").alias("n_words"),
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([len(w) for w in found], pa.int64()), pa.array([_kept_text(w) for w in found], pa.string())], names=["id", "print", "n_words", "all_sha256"])
+
+    # Rows that repeat an id are told apart by a hash of their text.
+    text_print = F.xxhash64("text").alias("print")
+    changed = held.join(stays, "id", "left").select("id", "text", "places", "stays", text_print)
+    changed = changed.mapInArrow(cut, "id bigint, print bigint, n_removed bigint, kept_text string, kept_sha256 string").where("n_removed > 0")
+    changed = saved(changed, "repeats-removed").dropDuplicates(["id", "print"])
+    everything = texts.select("id", "text", text_print).mapInArrow(counted, "id bigint, print bigint, n_words bigint, all_sha256 string")
+    return everything.join(changed, ["id", "print"], "left").select(
+        F.when(F.col("id") != NO_ID, F.col("id")).alias(id_col),
+        "n_words",
         F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         "kept_text",
         F.coalesce("kept_sha256", "all_sha256").alias("kept_sha256"),

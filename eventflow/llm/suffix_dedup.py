@@ -117,7 +117,7 @@ def without_repeated_bytes(docs: DataFrame, width: int = 100, id_col: str = "doc
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for key, text, places, stay in zip(*batch.columns):
+            for key, text, places, stay, whole in zip(*batch.columns):
                 data = np.frombuffer(text.as_py().encode(), np.uint8)
                 windows = max(len(data) - width + 1, 0)
                 gone = expanded(places.values, windows)
@@ -126,15 +126,18 @@ def without_repeated_bytes(docs: DataFrame, width: int = 100, id_col: str = "doc
                 removed = covered(gone, width, len(data))
                 kept = data[~removed].tobytes()
                 spans = int(np.count_nonzero(np.diff(removed.astype(np.int8), prepend=0) > 0))
-                rows.append((key.as_py(), len(data), int(removed.sum()), spans, kept, hashlib.sha256(kept).hexdigest()))
+                rows.append((key.as_py(), whole.as_py(), int(removed.sum()), spans, kept, hashlib.sha256(kept).hexdigest()))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 6, kinds)], names=["id", "size", "n_removed", "n_spans", "kept", "kept_sha256"])
-
-    changed = held.join(stays, "id", "left").mapInArrow(cut, "id bigint, size bigint, n_removed bigint, n_spans bigint, kept binary, kept_sha256 string")
-    changed = saved(changed.where("n_removed > 0"), "bytes-removed").dropDuplicates(["id", "size", "kept_sha256"])
-    everything = texts.select("id", F.octet_length("text").cast("bigint").alias("n_bytes"), F.sha2("text", 256).alias("all_sha256"))
-    return everything.join(changed, (everything["id"] == changed["id"]) & (F.col("n_bytes") == F.col("size")), "left").select(
-        F.when(everything["id"] != NO_ID, everything["id"]).alias(id_col),
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 6, kinds)], names=["id", "print", "n_removed", "n_spans", "kept", "kept_sha256"])
+
+    # Rows that repeat an id are told apart by a hash of their text.
+    text_print = F.xxhash64("text").alias("print")
+    changed = held.join(stays, "id", "left").select("id", "text", "places", "stays", text_print)
+    changed = changed.mapInArrow(cut, "id bigint, print bigint, n_removed bigint, n_spans bigint, kept binary, kept_sha256 string")
+    changed = saved(changed.where("n_removed > 0"), "bytes-removed").dropDuplicates(["id", "print"])
+    everything = texts.select("id", text_print, F.octet_length("text").cast("bigint").alias("n_bytes"), F.sha2("text", 256).alias("all_sha256"))
+    return everything.join(changed, ["id", "print"], "left").select(
+        F.when(F.col("id") != NO_ID, F.col("id")).alias(id_col),
         "n_bytes",
         F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).alias("n_spans"),

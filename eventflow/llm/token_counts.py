@@ -94,7 +94,8 @@ def token_counts(docs: DataFrame, vocabulary: str, limit: int = 512, id_col: str
 
     ``vocabulary`` is a tokenizer .json file with a byte-level BPE model, readable on every
     executor. Null and empty texts have 0 tokens; the vocabulary's special strings count as one
-    token each. Repeated rows and null ids are returned as they come; other columns are ignored.
+    token each. Repeated rows and null ids are returned as they come, an empty table gives an
+    empty result; other columns are ignored.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

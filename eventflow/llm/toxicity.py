@@ -161,7 +161,7 @@ def toxicity_scores(docs: DataFrame, index: BlockMaxIndex, threshold: float = 0.
 
     ``evidence`` has the ids of up to three nearest examples. Null and empty texts, and those
     without any indexed stem, score what such examples did. Repeated rows and null ids are
-    returned as they come; other columns are ignored.
+    returned as they come; an empty table gives an empty result; other columns are ignored.
     """
     held = docs.sparkSession.sparkContext.broadcast(index)
 

@@ -107,7 +107,8 @@ def test_exact_duplicates(spark):
 
 def test_empty_tables_and_null_ids(spark):
     operators = [exact_dedup.exact_duplicates, jaccard_join.similar_documents, recompression.without_repeats, suffix_dedup.without_repeated_bytes]
-    odd = frame(spark, [(None, "x " * 200), (None, None), (5, "x " * 200), (5, "x " * 200), (5, "y")])
+    # Two texts with the same id and length, of which both lose something.
+    odd = frame(spark, [(None, "x " * 200), (None, None), (5, "x " * 200 + "a"), (5, "x " * 200 + "b"), (5, "y")])
     for operator in operators:
         assert operator(table(spark, ["x"]).limit(0)).count() == 0
         ids = defaultdict(int)

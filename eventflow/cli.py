@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 from eventflow.session import use_utc
 from eventflow.sources.topics import read_kafka_topic
-from eventflow.streaming import counts, sequences
+from eventflow.streaming import counts, sequences, tables
 from eventflow.streaming import jobs as streaming
 
 TOPIC_OF_JOB = {
@@ -55,9 +55,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "count":
         counts.count_stream(stream, args.out, args.checkpoint, args.policy, available_now=False)
     elif args.job == "totals":
-        streaming.totals_stream(stream, args.out, args.checkpoint, available_now=False)
+        tables.totals_stream(stream, args.out, args.checkpoint, available_now=False)
     elif args.job == "word-totals":
-        streaming.word_totals_stream(stream, args.out, args.checkpoint, available_now=False)
+        tables.word_totals_stream(stream, args.out, args.checkpoint, available_now=False)
     elif args.job == "pattern":
         sequences.pattern_stream(stream, args.out, args.checkpoint, available_now=False)
     else:

@@ -27,16 +27,24 @@ def running_totals(records: DataFrame, key: str, value: str, order_by: Sequence[
     return d.drop("_one", *groups)
 
 
-def retract_changelog(records: DataFrame, key: str = "word", value: str = "count") -> DataFrame:
-    """The changelog of ``sum(value) GROUP BY key``, one row per emitted change, in record order."""
+def retract_changelog(records: DataFrame, key: str = "word", value: str = "count", before: DataFrame | None = None) -> DataFrame:
+    """The changelog of ``sum(value) GROUP BY key``, one row per emitted change, in record order.
+
+    ``before`` has the totals (``key``, ``total``) that earlier records have led to, if any.
+    """
     d = running_totals(records, key, value)
-    before = F.col("total") - F.col(value)
+    known = F.lit(False)
+    if before is not None:
+        earlier = before.select(F.col(key).alias("_key"), F.col("total").alias("_before"))
+        d = d.join(earlier, d[key].eqNullSafe(earlier["_key"]), "left").withColumn("total", F.col("total") + F.coalesce("_before", F.lit(0)))
+        known = F.col("_before").isNotNull()
+    old = F.col("total") - F.col(value)
     changes = (
-        F.when(F.col("nth") == 1, F.array(F.struct(F.lit(True).alias("is_add"), F.col("total").alias("t"))))
+        F.when((F.col("nth") == 1) & ~known, F.array(F.struct(F.lit(True).alias("is_add"), F.col("total").alias("t"))))
         .when(
             F.col(value) != 0,
             F.array(
-                F.struct(F.lit(False).alias("is_add"), before.alias("t")),
+                F.struct(F.lit(False).alias("is_add"), old.alias("t")),
                 F.struct(F.lit(True).alias("is_add"), F.col("total").alias("t")),
             ),
         )

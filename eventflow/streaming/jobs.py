@@ -19,15 +19,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventflow.operators import staging
-from eventflow.plans.sinks import newest_version
-from eventflow.sources.topics import ORDER
 
 
 def clock_ticks(spark: SparkSession, rows_per_second: int = 1, body: str = "raw") -> DataFrame:
@@ -138,83 +134,3 @@ def event_window_sums(stream: DataFrame, size: str = "5 seconds", lag: str = "1
 
 def event_window_sums_stream(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     return _start(event_window_sums(stream), sink, checkpoint, "append", available_now)
-
-
-# ------------------------------------------------------------------ totals changelog
-
-_CHANGE_SCHEMA = "source_partition int, seq long, is_add boolean, word string, total long"
-
-
-def _changelog(key, batches, state):
-    total = state.get[0] if state.exists else None
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(ORDER, kind="stable")
-    word = key[0]
-    out = []
-    for part, seq, count in zip(pdf["source_partition"], pdf["seq"], pdf["count"]):
-        count = int(count)
-        if total is None:
-            total = count
-            out.append((int(part), int(seq), True, word, total))
-        elif count != 0:
-            out.append((int(part), int(seq), False, word, total))
-            total += count
-            out.append((int(part), int(seq), True, word, total))
-    state.update((total,))
-    yield pd.DataFrame(out, columns=["source_partition", "seq", "is_add", "word", "total"])
-
-
-def totals_changelog(stream: DataFrame) -> DataFrame:
-    """Per-record add/retract changelog of the running total per word, with totals kept in state."""
-    records = valid_stream(stream, "word_msgs")
-    return records.groupBy("word").applyInPandasWithState(
-        _changelog, _CHANGE_SCHEMA, "total long", "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def totals_stream(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start(totals_changelog(stream), sink, checkpoint, "append", available_now)
-
-
-# ------------------------------------------------------------------ word totals table
-
-
-def read_table_version(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The newest complete version of a versioned results table, empty when there is none."""
-    v = newest_version(spark, table, [""])
-    if v is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table}/v={v}")
-
-
-_TOTALS_SCHEMA = "word string, total long, records long"
-
-
-def upsert_word_totals(table: str):
-    """foreachBatch function: replace changed words in the results table, one version per batch.
-
-    The version is named by the batch id, so a batch replayed after a
-    restart overwrites the same version instead of applying twice.
-    """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = newest_version(spark, table, [""])
-        if latest is not None and latest >= batch_id + 1:
-            return
-        current = read_table_version(spark, table, _TOTALS_SCHEMA)
-        changed = batch.select("word", "total", "records")
-        kept = current.join(changed, current["word"].eqNullSafe(changed["word"]), "left_anti")
-        kept.unionByName(changed).write.mode("overwrite").parquet(f"{table}/v={batch_id + 1}")
-
-    return apply
-
-
-def word_totals_stream(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep per-word totals in a versioned results table, upserting the words each batch changed."""
-    records = valid_stream(stream, "word_msgs")
-    totals = records.groupBy("word").agg(F.sum("count").alias("total"), F.count(F.lit(1)).alias("records"))
-    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        upsert_word_totals(table)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()

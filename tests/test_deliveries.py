@@ -87,10 +87,12 @@ TICKS = [[(0, 900, NOON + seconds(7200), None)], [(0, 901, NOON + seconds(7300),
 )
 def test_live_counts_with_one_message_in_each_batch(spark, tmp_path, policy, job, late_job):
     # The second message ends the first window's time within the second in which the third arrives.
-    messages = [timed(0, 1, 0.1, 0), timed(0, 2, 0.2, 7), timed(0, 3, 0.3, 1, 100), timed(0, 4, 3, 2, 5), timed(1, 1, 3, 9, 7), timed(0, 5, 3, 9, 3, "other")]
-    spark.createDataFrame([*messages, messages[2]], envelope_schema("raw")).write.parquet(str(tmp_path / "count_msgs.parquet"))
+    before_1970 = timed(1, 0, 0.05, -NOON.timestamp() - 60, 9, "old")
+    messages = [before_1970, timed(0, 1, 0.1, 0), timed(0, 2, 0.2, 7), timed(0, 3, 0.3, 1, 100), timed(0, 4, 3, 2, 5)]
+    messages += [timed(1, 1, 3, 9, 7), timed(0, 5, 3, 9, 3, "other")]
+    spark.createDataFrame([*messages, messages[3]], envelope_schema("raw")).write.parquet(str(tmp_path / "count_msgs.parquet"))
     want = {(r["key"], r["window_start"], r["total"]) for r in job(spark, str(tmp_path)).collect()}
-    deliver(spark, str(tmp_path / "in"), [*([m] for m in messages), [messages[2]], *TICKS], "raw")
+    deliver(spark, str(tmp_path / "in"), [*([m] for m in messages), [messages[3]], *TICKS], "raw")
     stream = read_topic_stream(spark, str(tmp_path / "in"), "count_msgs", max_files_per_trigger=1, folder=True)
     counts.count_stream(stream, str(tmp_path / "out"), str(tmp_path / "chk"), policy, groups=2).awaitTermination()
     assert {(r["key"], r["window_start"], r["total"]) for r in counts.results(spark, str(tmp_path / "out")).collect()} == want

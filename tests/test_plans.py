@@ -1,4 +1,4 @@
-"""Plans of the jobs under watermarks: one read of the topic, and no join without a key."""
+"""Plans of the jobs under watermarks: one read of the topic, no join without a key, and keys in groups."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import pytest
 from tables import data_dir
 
 from eventflow.plans import jobs
+from eventflow.sources.topics import read_topic_stream
+from eventflow.streaming import counts
 
 JOBS = [
     jobs.count_job,
@@ -43,3 +45,13 @@ def test_topic_is_read_once(large_tables, job, capsys):
     plan = capsys.readouterr().out
     assert plan.count("FileScan") == 1
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("policy", counts.POLICIES)
+def test_live_count_reads_the_topic_once_and_groups_keys(spark, policy, capsys):
+    stream = read_topic_stream(spark, data_dir("sf0.001"), "count_msgs")
+    counts.closed_windows(stream, policy, groups=8).explain(True)
+    analyzed = capsys.readouterr().out.split("== Analyzed Logical Plan ==")[1].split("== Optimized")[0]
+    assert analyzed.count("StreamingRelation") == 1
+    # Also with a clock for each key, a group holds many keys.
+    assert "pmod(xxhash64(key" in analyzed

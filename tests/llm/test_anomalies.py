@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 from odd_rows import frame, passages, table
+from pyspark.sql import functions as F
 
 from eventflow.llm import anomalies
 
@@ -48,6 +49,20 @@ def test_unlike_documents_are_rejected(spark):
     assert anomalies.fit(examples.where("label = 1"))[1] == anomalies.fit(examples.limit(0))[1] == np.inf
 
 
+def test_every_labelled_document_counts(spark, tmp_path):
+    # Made-up texts of 60 words. Bad ones are so few, and so placed, that the first 20,000 by a hash of the id hold none.
+    ids = [r["id"] for r in spark.range(21_000).orderBy(F.xxhash64("id")).collect()]
+    bad = F.col("doc_id").isin(ids[-300:])
+    words = F.expr("transform(sequence(1, 60), i -> substring(hex(xxhash64(doc_id, i)), 1, 4 + pmod(hash(doc_id, i), 5)))")
+    docs = spark.range(21_000).withColumnRenamed("id", "doc_id").select("doc_id", F.array_join(words, " ").alias("text"))
+    docs = docs.withColumn("text", F.when(bad, F.replace("text", F.lit(" "), F.lit("#$ "))).otherwise(F.col("text")))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.select("doc_id", (~bad).cast("int").alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
+    kept = anomalies.document_rule_statistics(spark, str(tmp_path)).groupBy(bad.alias("bad")).agg(F.avg(F.col("kept").cast("int")).alias("kept"))
+    share = {r["bad"]: r["kept"] for r in kept.collect()}
+    assert share[True] == 0 and share[False] > 0.9
+
+
 def test_paths_lead_through_the_splits():
     rows = np.random.default_rng(3).normal(size=(400, 3))
     forest = anomalies.grow(rows)

@@ -9,10 +9,11 @@ from datetime import datetime, timedelta, timezone
 from fractions import Fraction
 
 import model as M
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from eventflow.operators import windows
+from eventflow.operators import watermarks, windows
 from eventflow.plans import jobs, loads
 from eventflow.sources.topics import ALL_TOPICS, ENVELOPE, read_topic
 from eventflow.session import fresh_folder
@@ -145,3 +146,11 @@ def test_twice_the_baseline_is_no_alert(spark):
     rows = [("k", at, 3, 3), ("k", at + timedelta(minutes=10), 2, 1), ("k", at + timedelta(minutes=11), 10**15, 1), ("j", at, 1, 3), ("j", at + timedelta(minutes=1), 3, 4)]
     partials = spark.createDataFrame(rows, "key string, window_start timestamp, sum_value long, n long")
     assert [(r["key"], r["n"], r["baseline_n"]) for r in windows.baseline_alerts(partials).orderBy("key").collect()] == [("j", 4, 3), ("k", 1, 1)]
+
+
+def test_many_clocks_share_a_lookup():
+    ticks = pd.DataFrame([("a", 1000, 0), ("a", 9000, 4999), ("a", 9500, 4999), ("b", 2000, 9999)], columns=[watermarks.CLOCK, "tick_ms", "wm_ms"])
+    windows = pd.DataFrame([("a", 0), ("a", 5000), ("b", 0), ("b", 5000), ("c", 0)], columns=[watermarks.CLOCK, "window_start_ms"])
+    found = watermarks._fire_lookup(watermarks.Clock())(ticks, windows)
+    got = {(clock, start): None if pd.isna(fire) else fire for clock, start, fire in found.itertuples(index=False)}
+    assert got == {("a", 0): 9000, ("a", 5000): None, ("b", 0): 2000, ("b", 5000): 2000, ("c", 0): None}

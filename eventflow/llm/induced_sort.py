@@ -69,11 +69,11 @@ class SymbolQueue:
         return block
 
 
-def _pass(text: np.ndarray, takes: np.ndarray, seeds: np.ndarray, common: np.ndarray, depth: int, up: bool) -> tuple[np.ndarray, np.ndarray]:
+def _pass(text: np.ndarray, takes: np.ndarray, seeds: np.ndarray, common: np.ndarray, depth: int, up: bool, compare: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Induce all suffixes marked in ``takes`` from ``seeds``, which are in the order of the pass.
 
     Returns suffixes and the prefix each has in common with the one before it. Going up, only
-    induced ones are returned; going down, seeds too.
+    induced ones are returned; going down, seeds too. Without ``compare``, only the order counts.
     """
     symbols = int(text.max()) + 1
     queue, since = SymbolQueue(symbols), np.full(symbols, -1, np.int16)
@@ -92,11 +92,15 @@ def _pass(text: np.ndarray, takes: np.ndarray, seeds: np.ndarray, common: np.nda
         symbol = text[before[own]]
         order = np.argsort(symbol, kind="stable")
         own, symbol = own[order], symbol[order]
+        if not compare:
+            queue.push(symbol, before[own], shared[own])
+            return
         lowest = shared.min()
         if len(own):
             new = np.ones(len(own), bool)
             new[1:] = symbol[1:] != symbol[:-1]
-            begin = np.where(new, 0, np.roll(own, 1) + 1)
+            begin = np.zeros_like(own)
+            np.add(own[:-1], 1, out=begin[1:], where=~new[1:])
             padded = np.append(shared, np.int16(depth))
             low = np.minimum.reduceat(padded, np.stack([begin, own + 1], 1).ravel())[::2]
             low[new] = np.minimum(low[new], since[symbol[new]])
@@ -155,12 +159,12 @@ def sorted_suffixes(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     if not len(turns):
         turns = np.array([n - 1])
 
-    def induce(seeds: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        large, shared = _pass(text, ~small, seeds, common, depth, up=True)
+    def induce(seeds: np.ndarray, common: np.ndarray, compare: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        large, shared = _pass(text, ~small, seeds, common, depth, True, compare)
         # Going down, each suffix shares with the next smaller one what that shared with it.
-        return _pass(text, small, large[::-1], np.append(np.int16(0), shared[:0:-1]), depth, up=False)
+        return _pass(text, small, large[::-1], np.append(np.int16(0), shared[:0:-1]), depth, False, compare)
 
-    first, _ = induce(turns[np.argsort(text[turns], kind="stable")], np.zeros(len(turns), np.int16))
+    first, _ = induce(turns[np.argsort(text[turns], kind="stable")], np.zeros(len(turns), np.int16), compare=False)
     is_turn = np.zeros(n, bool)
     is_turn[turns] = True
     by_stretch = first[is_turn[first]][::-1]

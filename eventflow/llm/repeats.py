@@ -15,6 +15,8 @@ from eventflow.llm.words import Texts, chunks
 
 #: Stands for a null id, before all others.
 NO_ID = -(2**63)
+#: Bytes of text whose anchors are found at once; the numbers held meanwhile take about a hundred times as much.
+TEXTS = 1 << 18
 
 
 class Anchors(NamedTuple):
@@ -42,7 +44,7 @@ def suspects(texts: DataFrame, anchors: Callable[[Texts], Anchors], fields: tupl
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for part in chunks(batch.column(1)):
+            for part in chunks(batch.column(1), TEXTS):
                 found = anchors(part)
                 columns = [found.name.view(np.int64), ids[part.first + found.row], found.start.astype(np.int32), found.count.astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["name", "id", "start", "count"])

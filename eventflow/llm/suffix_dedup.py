@@ -2,9 +2,10 @@
 
 Equal windows hold the same smallest hash of a short byte string, so that
 hash sends them to the same shard. Only text whose hash occurs twice goes
-there at all. In each shard an induced sort brings equal windows together:
-neighbours with a common prefix of a whole window are copies, and the
-earliest of them stays.
+there at all. A task sorts its shard part by part, so its memory depends on
+the size of a part and not on that of the shard. In each part an induced sort
+brings equal windows together: neighbours with a common prefix of a whole
+window are copies, and the earliest of them stays.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,11 @@ from eventflow.llm.shared import saved
 from eventflow.llm.words import Texts, mixed, powers
 
 #: Bytes in the short strings by which windows are sent to shards.
-GRAM = 32
+GRAM = 24
 #: Bytes of text that a shard should hold.
-SHARD = 2 << 20
+SHARD = 4 << 20
+#: Bytes of text that are sorted at once. Text with the same hash stays together, even if there is more of it.
+PART = 1 << 19
 
 
 def _lowest(value: np.ndarray, width: int) -> np.ndarray:
@@ -62,35 +66,56 @@ def anchors(texts: Texts, width: int) -> Anchors:
 _BYTES = mixed(np.arange(256), 23)
 
 
-def first_windows(pieces: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def parts(rows: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Rows of name, id, start and bytes, ordered by name, in tables of about ``limit`` bytes that divide no name."""
+    held, size = [], 0
+    for batch in rows:
+        name = batch.column(0).to_numpy()
+        ends = np.append(np.flatnonzero(name[1:] != name[:-1]) + 1, len(name)) if len(name) else name
+        total = np.append(0, np.cumsum(pc.binary_length(batch.column(3)).to_numpy(), dtype=np.int64))
+        if held and len(name) and size >= limit and held[-1].column(0)[-1].as_py() != name[0]:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+        begin = 0
+        while begin < len(name):
+            # The last name may go on in the next batch, so it is held back.
+            full = np.searchsorted(total[ends[:-1]], total[begin] + limit - size)
+            end = int(ends[full])
+            held.append(batch.slice(begin, end - begin))
+            size += int(total[end] - total[begin])
+            begin = end
+            if begin < len(name):
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def first_windows(rows: Iterator[pa.RecordBatch], width: int, limit: int = PART) -> Iterator[pa.RecordBatch]:
     """Runs (id, start, count) of the windows of a shard that no earlier window equals.
 
-    ``pieces`` are rows of id, start and bytes, ordered by id and start.
+    ``rows`` are name, id, start and bytes, ordered by name; equal windows have the same name.
     """
-    ids, starts, data = [], [], []
-    for batch in pieces:
-        ids.append(batch.column(0).to_numpy())
-        starts.append(batch.column(1).to_numpy())
-        data += batch.column(2).to_pylist()
-    if not data:
-        return
-    size = np.array([len(d) for d in data])
-    begin = np.cumsum(size) - size
-    order, common = sorted_suffixes(np.frombuffer(b"".join(data), np.uint8), width)
-    is_window = np.arange(size.sum()) - np.repeat(begin, size) <= np.repeat(size, size) - width
-    group = np.flatnonzero(common < width)
-    first = np.minimum.reduceat(np.where(is_window[order], order, len(order)), group)
-    stays = np.zeros(len(order) + 1, bool)
-    stays[first] = True
-    stays = stays[:-1]
-    new = stays.copy()
-    new[1:] &= ~stays[:-1]
-    new[begin] |= stays[begin]
-    at = np.flatnonzero(new)
-    if len(at):
-        piece = np.searchsorted(begin, at, "right") - 1
-        columns = [np.concatenate(ids)[piece], (np.concatenate(starts)[piece] + at - begin[piece]).astype(np.int32), np.add.reduceat(stays, at, dtype=np.int32)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "start", "count"])
+    for part in parts(rows, limit):
+        part = part.select(["id", "start", "piece"]).sort_by([("id", "ascending"), ("start", "ascending")])
+        ids, starts = part["id"].to_numpy(), part["start"].to_numpy()
+        size = pc.binary_length(part["piece"]).to_numpy().astype(np.int64)
+        begin = np.cumsum(size) - size
+        order, common = sorted_suffixes(np.frombuffer(b"".join(part["piece"].to_pylist()), np.uint8), width)
+        is_window = np.arange(size.sum()) - np.repeat(begin, size) <= np.repeat(size, size) - width
+        group = np.flatnonzero(common < width)
+        first = np.minimum.reduceat(np.where(is_window[order], order, len(order)), group)
+        stays = np.zeros(len(order) + 1, bool)
+        stays[first] = True
+        stays = stays[:-1]
+        new = stays.copy()
+        new[1:] &= ~stays[:-1]
+        new[begin] |= stays[begin]
+        at = np.flatnonzero(new)
+        if len(at):
+            piece = np.searchsorted(begin, at, "right") - 1
+            columns = [ids[piece], (starts[piece] + at - begin[piece]).astype(np.int32), np.add.reduceat(stays, at, dtype=np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "start", "count"])
 
 
 def without_repeated_bytes(docs: DataFrame, width: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -110,8 +135,8 @@ def without_repeated_bytes(docs: DataFrame, width: int = 100, id_col: str = "doc
     # Copies of a whole piece collapse here; only the first can hold a first window.
     distinct = pieces.groupBy("name", "piece").agg(F.min(F.struct("id", "start")).alias("first"))
     total = held.select(F.explode("places.count").alias("count")).agg(F.sum(F.col("count") + width)).first()[0] or 0
-    shards = distinct.select("name", "first.*", "piece").repartition(-(-total // SHARD) or 1, "name").sortWithinPartitions("id", "start")
-    firsts = saved(shards.select("id", "start", "piece").mapInArrow(lambda rows: first_windows(rows, width), "id bigint, start int, count int"), "first-windows")
+    shards = distinct.select("name", "first.*", "piece").repartition(-(-total // SHARD) or 1, "name").sortWithinPartitions("name")
+    firsts = saved(shards.mapInArrow(lambda rows: first_windows(rows, width), "id bigint, start int, count int"), "first-windows")
     stays = firsts.groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("stays"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from odd_rows import frame, passages, table
 
@@ -47,6 +48,18 @@ def test_repeated_bytes(spark):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["kept_sha256"]) for r in got} == want
 
 
+def test_a_shard_is_sorted_in_parts_that_divide_no_name(monkeypatch):
+    sizes = []
+    monkeypatch.setattr(suffix_dedup, "sorted_suffixes", lambda data, depth: sizes.append(len(data)) or induced_sort.sorted_suffixes(data, depth))
+    rows = [(k // 3, 90 - k, 0, b"%04d" % (k // 3) * 5) for k in range(90)]
+    names = ["name", "id", "start", "piece"]
+    table = pa.table(dict(zip(names, map(list, zip(*rows)))))
+    found = suffix_dedup.first_windows(iter(table.to_batches(max_chunksize=7)), 20, limit=200)
+    # Of three equal pieces, the one with the smallest id stays.
+    assert sorted(i for batch in found for i in batch["id"].to_pylist()) == [90 - k for k in range(89, 0, -3)]
+    assert len(sizes) > 5 and sum(sizes) == 1800 and max(sizes) <= 200 + 60
+
+
 @pytest.mark.parametrize("memory", [8_000_000, 10])
 def test_suffixes_in_order_also_from_disk(memory, monkeypatch):
     monkeypatch.setattr(induced_sort.SymbolQueue.__init__, "__defaults__", (memory,))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from tables import data_dir
 
+from eventflow.operators import staging
 from eventflow.plans import jobs
-from eventflow.sources.topics import read_topic_stream
+from eventflow.sources.topics import read_topic, read_topic_stream
 from eventflow.streaming import counts
 
 JOBS = [
@@ -55,3 +56,11 @@ def test_live_count_reads_the_topic_once_and_groups_keys(spark, policy, capsys):
     assert analyzed.count("StreamingRelation") == 1
     # Also with a clock for each key, a group holds many keys.
     assert "pmod(xxhash64(key" in analyzed
+
+
+@pytest.mark.parametrize("topic, integers", [("count_msgs", 2), ("metric_msgs", 1), ("pattern_msgs", 2), ("word_msgs", 1)])
+def test_staging_types_each_integer_once(spark, topic, integers, capsys):
+    staging.stage(read_topic(spark, data_dir("sf0.001"), topic), topic).explain(True)
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical")[0]
+    # Commas are removed once to test for digits and once to cast them.
+    assert optimized.count("regexp_replace(") == 2 * integers

@@ -87,7 +87,9 @@ def advance(state: DataFrame, events: DataFrame, now: Column, partition_by: Sequ
 
 
 def _run(stream: DataFrame, sink: str, checkpoint: str, partition_by: Sequence[str], limit: str | None, available_now: bool) -> StreamingQuery:
-    once = stream.withWatermark("arrival_ts", TOLERATED_LAG).dropDuplicatesWithinWatermark(["source_partition", "seq"])
+    # Typed before copies are dropped: so each body is parsed once, and neither the shuffle nor a batch's scans carry it.
+    staged = staging.stage(stream.withWatermark("arrival_ts", TOLERATED_LAG), "pattern_msgs")
+    once = staged.dropDuplicatesWithinWatermark(["source_partition", "seq"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -95,7 +97,7 @@ def _run(stream: DataFrame, sink: str, checkpoint: str, partition_by: Sequence[s
         state = spark.createDataFrame([], _ROW) if version is None else spark.read.schema(_ROW).parquet(f"{sink}/v={version}")
         batch = batch.persist()
         try:
-            events = tagged(staging.valid(staging.stage(batch, "pattern_msgs")))
+            events = tagged(staging.valid(batch))
             now = F.lit(batch.agg(F.max("arrival_ts")).first()[0]).cast("timestamp")
             advance(state, events, now, partition_by, limit).write.mode("overwrite").partitionBy("kind").parquet(f"{sink}/v={batch_id + 1}")
         finally:

@@ -14,7 +14,7 @@ from replay import deliver
 from eventflow.operators import staging, watermarks
 from eventflow.plans import jobs
 from eventflow.sources.topics import envelope_schema, read_topic_stream
-from eventflow.streaming import count_job, counts
+from eventflow.streaming import count_job, counts, sequences
 from eventflow.streaming import jobs as streaming
 
 NOON = dt.datetime(2026, 3, 9, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -107,3 +107,19 @@ def test_event_windows_keep_stragglers(spark, tmp_path):
     stream = read_topic_stream(spark, str(tmp_path / "in"), "count_msgs", max_files_per_trigger=1, folder=True)
     streaming.event_window_sums_stream(stream, str(tmp_path / "out"), str(tmp_path / "chk")).awaitTermination()
     assert [(r["total"], r["messages"]) for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [(1111, 4)]
+
+
+def test_pattern_events_are_parsed_before_the_scans(spark, tmp_path, monkeypatch):
+    event = lambda seq, kind, name: (0, seq, NOON + dt.timedelta(seconds=seq), f'{{"eventId": {kind}, "type": {kind}, "name": "{name}"}}')
+    deliver(spark, str(tmp_path / "in"), [[event(1, 1, "c"), event(2, 1, "c")], [event(2, 1, "c"), event(3, 0, "a")]], "raw")
+    plans, advance = [], sequences.advance
+
+    def watched(state, events, *rest):
+        plans.append(events._jdf.queryExecution().analyzed().toString())
+        return advance(state, events, *rest)
+
+    monkeypatch.setattr(sequences, "advance", watched)
+    stream = read_topic_stream(spark, str(tmp_path / "in"), "pattern_msgs", max_files_per_trigger=1, folder=True)
+    sequences.pattern_stream(stream, str(tmp_path / "out"), str(tmp_path / "chk")).awaitTermination()
+    assert [(r.start_seq, r.middle_seq, r.end_seq) for r in sequences.matches(spark, str(tmp_path / "out")).collect()] == [(1, 2, 3)]
+    assert plans and not any("parse_json" in plan for plan in plans)

@@ -38,6 +38,17 @@ def test_average_keeps_ties_copies_and_lagging_partitions(spark, tmp_path):
     assert got == {(3, 2.0), (1, 9.0)}
 
 
+def test_state_has_the_parts_asked_for(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    deliver(spark, str(tmp_path / "in"), [[(0, 1, NOON, '{"key": "k", "value": 1}')]], "raw")
+    stream = read_topic_stream(spark, str(tmp_path / "in"), "metric_msgs", folder=True)
+    with streaming.state_partitions(spark, 3):
+        query = streaming.average_stream(stream, str(tmp_path / "out"), str(tmp_path / "chk"))
+    query.awaitTermination()
+    assert sorted(p.name for p in (tmp_path / "chk/state/0").iterdir() if p.name.isdigit()) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_hourly_merge_across_a_clock_change(spark, tmp_path, monkeypatch):
     monkeypatch.setenv("TZ", "America/New_York")
     time.tzset()
